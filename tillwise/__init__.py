@@ -11,3 +11,17 @@ read a folder of tables and write results live in :mod:`tillwise.plans`.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions of this package that run inside Spark tasks (pandas UDFs,
+    # stream state functions) are pickled with their code, so executors run
+    # them without having the package installed.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
