@@ -402,3 +402,11 @@ SELECT s.scan_id, s.cart_id, s.ts, p.product_id
 FROM (SELECT *, TRY_CAST(regexp_extract(code, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)', 1) AS BIGINT) AS pid
       FROM scans) s
 JOIN products p ON s.pid = p.product_id"""
+
+STREAM_SALES_SQL = "WITH" + CHECKOUTS_SQL + """
+SELECT checkout_id, line_no, customer_id, product_id, ts, quantity, amount FROM accepted"""
+
+STREAM_REVENUE_SQL = "WITH" + CHECKOUTS_SQL + """
+SELECT CAST(ts AS DATE) AS day, CAST(sum(amount) AS DOUBLE) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines
+FROM accepted GROUP BY 1"""

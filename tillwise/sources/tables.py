@@ -30,3 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
     return spark.read.schema(schema).parquet(path)
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it is missing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
