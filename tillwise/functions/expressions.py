@@ -12,31 +12,30 @@ from pyspark.sql import functions as F
 from tillwise.schemas import MONEY
 
 # Accepted invoice time layouts: ISO 'yyyy-MM-dd HH:mm:ss' and US 'MM/dd/yyyy HH:mm'.
-_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_US_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_US_TS = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 # White space skipped before a barcode's leading integer (ASCII space, tab, LF, VT, FF, CR).
 _LEADING_INT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)"
 
 
-def _part(s: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(s, pattern, group).cast("int")
+def _int_at(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).cast("int")
 
 
 def parse_invoice_ts(col: Column | str) -> Column:
     """Invoice time from text in either accepted layout; anything else is null.
 
-    The text is trimmed first. Parts are assembled with
-    ``try_make_timestamp_ntz`` so an impossible date (30 February) becomes null
-    instead of failing the job, and no time zone is involved.
+    The text is trimmed first. One pattern match picks the layout; the
+    fields then sit at fixed positions. ``try_make_timestamp_ntz`` turns an
+    impossible date (30 February) into null instead of failing the job, and
+    no time zone is involved.
     """
     s = F.trim(F.col(col) if isinstance(col, str) else col)
-    iso = F.try_make_timestamp_ntz(
-        _part(s, _ISO_TS, 1), _part(s, _ISO_TS, 2), _part(s, _ISO_TS, 3),
-        _part(s, _ISO_TS, 4), _part(s, _ISO_TS, 5), _part(s, _ISO_TS, 6))
-    us = F.try_make_timestamp_ntz(
-        _part(s, _US_TS, 3), _part(s, _US_TS, 1), _part(s, _US_TS, 2),
-        _part(s, _US_TS, 4), _part(s, _US_TS, 5), F.lit(0))
+    iso = F.try_make_timestamp_ntz(_int_at(s, 1, 4), _int_at(s, 6, 2), _int_at(s, 9, 2),
+                                   _int_at(s, 12, 2), _int_at(s, 15, 2), _int_at(s, 18, 2))
+    us = F.try_make_timestamp_ntz(_int_at(s, 7, 4), _int_at(s, 1, 2), _int_at(s, 4, 2),
+                                  _int_at(s, 12, 2), _int_at(s, 15, 2), F.lit(0))
     return (F.when(s.rlike(_ISO_TS), iso)
             .when(s.rlike(_US_TS), us)
             .otherwise(F.lit(None).cast("timestamp_ntz")))
@@ -49,7 +48,7 @@ def parse_customer_ref(col: Column | str) -> Column:
     not fit a long become null.
     """
     s = F.trim(F.col(col) if isinstance(col, str) else col)
-    digits = F.regexp_extract(s, r"^([0-9]+)(\.0+)?$", 1)
+    digits = F.substring_index(s, ".", 1)
     return F.when(s.rlike(r"^[0-9]+(\.0+)?$"), digits.try_cast("bigint"))
 
 

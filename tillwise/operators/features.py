@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.expressions import epoch_micros, monday_weekday, unit_hash
 from tillwise.operators.ids import dense_ids
 from tillwise.operators.sales import enrich_sales
-from tillwise.session import checkpoint_root
+from tillwise.session import materialize
 
 FEATURES = ["product_id", "base_price", "category_encoded", "day_of_week", "month", "lag_1",
             "lag_7", "rolling_mean_3"]
@@ -56,11 +56,9 @@ def with_history(series: DataFrame, key: str = "product_id", order: str = "ts",
     the ``depth`` rows before each real row. ``order`` must be unique per key.
     """
     spark = series.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (series.repartitionByRange(max(1, n), key, order)
-              .withColumn(_BUCKET, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(series.repartitionByRange(max(1, n), key, order)
+                         .withColumn(_BUCKET, F.spark_partition_id()), "series")
     last_first = Window.partitionBy(key, _BUCKET).orderBy(F.col(order).desc())
     tails = (ranged.withColumn("_tw_rd", F.row_number().over(last_first))
              .filter(F.col("_tw_rd") <= depth).drop("_tw_rd"))

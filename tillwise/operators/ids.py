@@ -5,9 +5,10 @@ Here the rows are range-partitioned on the order key instead, numbered
 inside each partition, and shifted by the row counts of the partitions before
 them. The per-partition counts form a table with one row per partition, so
 broadcasting it is bounded by the partition count, not by the data. The
-range-partitioned rows are checkpointed once so both passes see the same
-partitions (range bounds come from sampling) and a lost executor recomputes
-from the checkpoint, not from a resampled plan.
+range-partitioned rows are written once, with their partition number and
+position as columns, to a table under the shared checkpoint folder: both
+passes then see the same numbering (range bounds come from sampling), and a
+lost executor re-reads that table instead of resampling the plan.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.session import checkpoint_root
+from tillwise.session import materialize
 
 _PART = "_tw_part"
 _POS = "_tw_pos"
@@ -25,13 +26,12 @@ _POS = "_tw_pos"
 
 def _range_sorted(df: DataFrame, order_by: Sequence[str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(max(1, n), *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged, "ranged")
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int | Column = 1,
@@ -69,6 +69,7 @@ def running_sum(df: DataFrame, order_by: Sequence[str], value: str, name: str,
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PART, F.sum("_tw_total").over(before).alias("_tw_offset"))
     inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    # the window groups by range partition, each a bounded slice of the data
     out = (ranged.withColumn("_tw_local", F.sum(value).over(inside))
            .join(F.broadcast(offsets), _PART)
            .withColumn(name, F.coalesce(F.col("_tw_offset"), F.lit(0)) + F.col("_tw_local")))

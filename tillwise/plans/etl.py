@@ -83,7 +83,9 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
     whole, so a rerun on the same input gives the same tables. Returns the
     written transactions table.
     """
-    typed = _read_invoices(spark, invoices_path, fmt)
+    # the typed lines feed the quarantine, both dimensions and the facts, so
+    # they are parsed once per run and kept while the job runs
+    typed = _read_invoices(spark, invoices_path, fmt).persist()
     clean = etl.clean_invoices(typed)
     products = etl.product_dimension(clean)
     customers = etl.customer_dimension(clean)
@@ -103,6 +105,7 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
                                read_table(spark, audit_tables_dir, "products"),
                                read_table(spark, audit_tables_dir, "customers"))
         audit.write.mode("overwrite").parquet(f"{out}/load_audit")
+    typed.unpersist()
     return written_t.select("transaction_id", "customer_id", "product_id", "ts", "quantity",
                             "amount")
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "tillwise.store.dir"
 
@@ -87,3 +88,15 @@ def store_for(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job run against one folder of source tables."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{store_root(spark)}/{digest}/{job}"
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but columnar and compressed; the
+    written table is the recovery point when an executor is lost.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tillwise-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
