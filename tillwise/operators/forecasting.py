@@ -39,13 +39,16 @@ def fit_forecaster(train: DataFrame, trees: int = 100, depth: int = 5, learning_
                    seed: int = 42, max_bins: int = 32, min_rows_per_leaf: int = 10
                    ) -> GBTRegressionModel:
     """Gradient-boosted regression trees with squared loss on the eight features."""
-    data = _assembled(train.withColumn("_label", F.col(TARGET).cast("double")))
+    data = _assembled(train.withColumn("_label", F.col(TARGET).cast("double"))).select(
+        "_features", "_label").persist()
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction",
                        maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed,
                        lossType="squared", maxBins=max_bins,
-                       minInstancesPerNode=min_rows_per_leaf, cacheNodeIds=True,
-                       checkpointInterval=10)
-    return gbt.fit(data)
+                       minInstancesPerNode=min_rows_per_leaf)
+    try:
+        return gbt.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:

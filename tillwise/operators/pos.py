@@ -106,7 +106,11 @@ def record_sales(checkouts: DataFrame, products: DataFrame, purchases: DataFrame
 
 def checkout_rejects(checkouts: DataFrame, products: DataFrame) -> DataFrame:
     """Requests that were malformed or named an unknown product, once each."""
-    parsed = parse_checkouts(checkouts)
+    return rejects_of(parse_checkouts(checkouts), products)
+
+
+def rejects_of(parsed: DataFrame, products: DataFrame) -> DataFrame:
+    """Rejected requests among already parsed checkouts, with their reason."""
     malformed = parsed.filter(~F.col("valid")).select(
         "checkout_id", "created_at", F.lit("malformed").alias("reason"), "payload")
     _, unknown = split_accepted(checkout_lines(parsed), products)

@@ -78,8 +78,10 @@ def run_process_checkouts(spark: SparkSession, checkouts: DataFrame, products: D
     """
     out = out_dir.rstrip("/")
     sales_path = f"{out}/checkout_sales"
-    pos.checkout_rejects(checkouts, products).write.mode("overwrite").parquet(f"{out}/rejects")
-    lines = pos.accepted_lines(checkouts, products)
+    parsed = pos.parse_checkouts(checkouts).persist()
+    pos.rejects_of(parsed, products).write.mode("overwrite").parquet(f"{out}/rejects")
+    lines = pos.split_accepted(pos.checkout_lines(parsed), products)[0].select(
+        "checkout_id", "line_no", "customer_id", "product_id", "ts", "quantity", "amount")
     recorded = spark.read.parquet(sales_path) if path_exists(spark, sales_path) else None
     if recorded is not None:
         fresh = lines.join(recorded.select("checkout_id", "line_no"), ["checkout_id", "line_no"],
@@ -92,11 +94,13 @@ def run_process_checkouts(spark: SparkSession, checkouts: DataFrame, products: D
         pos.number_sales(fresh, first).write.mode("append").parquet(sales_path)
     all_sales = spark.read.parquet(sales_path) if path_exists(spark, sales_path) else None
     if all_sales is None:
+        parsed.unpersist()
         return pos.number_sales(lines, first).filter(F.lit(False))
     stock = pos.deduct_stock(products, all_sales)
     version = f"{out}/products"
     stock.write.mode("overwrite").parquet(version + "_next")
     spark.read.parquet(version + "_next").write.mode("overwrite").parquet(version)
+    parsed.unpersist()
     mine = checkouts.select("checkout_id").distinct()
     return all_sales.join(mine, "checkout_id", "left_semi").select(
         "transaction_id", "checkout_id", "line_no", "customer_id", "product_id", "ts", "quantity",
