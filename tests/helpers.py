@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and row normalisation."""
+"""Shared test helpers: DuckDB runs of the reference SQL and row normalisation."""
 
 import math
 from decimal import Decimal

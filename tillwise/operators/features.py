@@ -84,8 +84,8 @@ def add_history_features(series: DataFrame, lags: Sequence[int] = (1, 7), rollin
     """``lag_N`` for each lag and ``rolling_mean_{rolling}`` per key in time order.
 
     The rolling mean covers the current row and the ``rolling - 1`` before it
-    (``include_current=True``, which lets the target leak into its own
-    feature, as the original application trains) or the ``rolling`` rows
+    (``include_current=True``, the default the deployed models were trained
+    with; the target then leaks into its own feature) or the ``rolling`` rows
     before it; it is null until that many rows exist.
     """
     depth = max(max(lags, default=0), rolling)

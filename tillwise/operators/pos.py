@@ -146,7 +146,8 @@ def set_stock(products: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataF
     second table; they are never inserted as products.
     """
     known = updates.join(products.select("product_id"), "product_id", "left_semi")
-    rejected = updates.join(products.select("product_id"), "product_id", "left_anti")
+    rejected = updates.join(products.select("product_id"), "product_id", "left_anti").select(
+        *updates.columns)
     latest = latest_settings(known)
     joined = products.join(latest, "product_id", "left")
     stock = F.when(F.col("set_ts").isNotNull(), F.col("set_qty")).otherwise(F.col("stock"))
@@ -414,3 +415,6 @@ STREAM_REVENUE_SQL = "WITH" + CHECKOUTS_SQL + """
 SELECT CAST(ts AS DATE) AS day, CAST(sum(amount) AS DOUBLE) AS revenue,
        CAST(count(*) AS BIGINT) AS lines
 FROM accepted GROUP BY 1"""
+
+REJECTED_STOCK_UPDATES_SQL = """
+SELECT * FROM stock_updates WHERE product_id NOT IN (SELECT product_id FROM products)"""

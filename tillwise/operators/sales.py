@@ -125,3 +125,9 @@ FROM purchases s LEFT JOIN products p ON s.product_id = p.product_id"""
 CUSTOMER_HISTORY_SQL = """
 SELECT transaction_id, customer_id, ts, total_price FROM purchases
 WHERE customer_id IN (SELECT customer_id FROM customers)"""
+
+ORPHAN_SALES_SQL = """
+SELECT * FROM purchases s
+WHERE s.product_id IS NULL OR s.customer_id IS NULL
+   OR s.product_id NOT IN (SELECT product_id FROM products)
+   OR s.customer_id NOT IN (SELECT customer_id FROM customers)"""

@@ -113,3 +113,8 @@ def process_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _t(spark, tables_dir, "products"),
                                  _t(spark, tables_dir, "purchases"),
                                  store_for(spark, tables_dir, "process_checkouts"))
+
+
+def rejected_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock settings naming a product that is not in the catalogue."""
+    return pos.set_stock(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "stock_updates"))[1]

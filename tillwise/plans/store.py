@@ -160,3 +160,9 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                                _t(spark, tables_dir, "customers"),
                                _t(spark, tables_dir, "purchases"),
                                store_for(spark, tables_dir, "export_snapshot"))
+
+
+def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases rejected at load: unknown or missing product or customer, once each."""
+    return sales.orphan_sales(_t(spark, tables_dir, "purchases"), _t(spark, tables_dir, "products"),
+                              _t(spark, tables_dir, "customers"))
