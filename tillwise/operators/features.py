@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +58,12 @@ def with_history(series: DataFrame, key: str = "product_id", order: str = "ts",
     """
     spark = series.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(series.repartitionByRange(max(1, n), key, order)
-                         .withColumn(_BUCKET, F.spark_partition_id()), "series")
+    src = series.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = materialize(src.repartitionByRange(max(1, n), key, order)
+                             .withColumn(_BUCKET, F.spark_partition_id()), "series")
+    finally:
+        src.unpersist()
     last_first = Window.partitionBy(key, _BUCKET).orderBy(F.col(order).desc())
     tails = (ranged.withColumn("_tw_rd", F.row_number().over(last_first))
              .filter(F.col("_tw_rd") <= depth).drop("_tw_rd"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,17 @@ _POS = "_tw_pos"
 def _range_sorted(df: DataFrame, order_by: Sequence[str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(max(1, n), *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
-    return materialize(ranged, "ranged")
+    # range bounds are sampled by a job of their own; keeping the input while
+    # the bounds are sampled and the table is written computes it once
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (src.repartitionByRange(max(1, n), *order_by)
+                  .sortWithinPartitions(*order_by)
+                  .withColumn(_PART, F.spark_partition_id())
+                  .withColumn(_POS, F.monotonically_increasing_id()))
+        return materialize(ranged, "ranged")
+    finally:
+        src.unpersist()
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int | Column = 1,

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.expressions import parse_customer_ref, parse_invoice_ts, to_money
 from tillwise.schemas import INVOICE_LINES
-from tillwise.sources.tables import path_exists
+from tillwise.sources.tables import path_exists, spread_rows
 
 # Header names of the raw CSV export and the column each one becomes.
 CSV_COLUMNS = {
@@ -83,4 +83,4 @@ def type_invoices(raw: DataFrame) -> DataFrame:
 def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read and type an invoice export (``fmt`` is ``parquet`` or ``csv``)."""
     raw = read_invoice_csv(spark, path) if fmt == "csv" else read_invoice_lines(spark, path)
-    return type_invoices(raw)
+    return type_invoices(spread_rows(raw, "source_order"))

@@ -40,3 +40,18 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over the cluster before CPU-heavy per-row work.
+
+    A table stored as one large row group scans as a single task; then the
+    rows are hash-partitioned on ``key`` (a unique column, so parts are even
+    and no pre-sort is needed as for round-robin) to the session's
+    parallelism. A scan that already has that many splits (the normal case
+    for large tables) is returned unchanged, with no shuffle added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
