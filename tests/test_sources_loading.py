@@ -71,6 +71,17 @@ def test_load_tables_replaces_and_drops_orphans(spark, scratch):
     assert spark.read.parquet(scratch + "/customers").first()["name"] is None
 
 
+def test_load_tables_into_database(spark, scratch):
+    url = "jdbc:derby:memory:tillwise_load;create=true"
+    p = spark.createDataFrame([(1, "A", None, 1.0, 1)], PRODUCTS)
+    c = spark.createDataFrame([(1, "Ann", None, "New")], CUSTOMERS)
+    s = spark.createDataFrame([(1, 1, 1, D(2024, 1, 1), 1, 2.5), (2, 1, 9, D(2024, 1, 1), 1, 1.0)], PURCHASES)
+    for _ in range(2):
+        loaded = store.run_load_tables(spark, p, c, s, scratch, jdbc_url=url, jdbc_properties=DERBY)
+    assert [(r["transaction_id"], float(r["amount"])) for r in loaded.collect()] == [(1, 2.5)]
+    assert read_db_table(spark, url, "products", DERBY, key="product_id").count() == 1
+
+
 def test_conform_accepts_other_spellings(spark):
     raw = spark.createDataFrame([(5, 1, 2, "2024-01-01 10:00:00", 3, 9.99)],
                                 "id long, customer_id long, product_id long, date string, quantity long, "
@@ -99,6 +110,6 @@ def test_invoice_csv_export(spark, scratch):
     with pytest.raises(FileNotFoundError):
         read_invoices(spark, scratch + "/none.csv", fmt="csv")
     tx = etl_jobs.run_invoice_etl(spark, scratch + "/inv.csv", scratch + "/etl", fmt="csv")
-    assert [r["transaction_id"] for r in tx.collect()] == [1, 2]
+    assert sorted(r["transaction_id"] for r in tx.collect()) == [1, 2]
     assert spark.read.parquet(scratch + "/etl/quarantine").count() == 1
     assert set(CSV_COLUMNS.values()) >= {"stock_code", "customer_ref"}

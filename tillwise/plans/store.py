@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import catalog, dashboard as dash, sales
 from tillwise.session import store_for
 from tillwise.sources.csv import write_csv_table
+from tillwise.sources.jdbc import read_db_table, write_db_table
 from tillwise.sources.tables import read_table
 
 # Text searched by the catalogue search report.
@@ -104,22 +105,31 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_tables(spark: SparkSession, products: DataFrame, customers: DataFrame,
-                    purchases: DataFrame, target_dir: str) -> DataFrame:
-    """Full refresh of the store tables under ``target_dir``.
+                    purchases: DataFrame, target_dir: str, jdbc_url: str | None = None,
+                    jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Full refresh of the store tables under ``target_dir`` (or a database).
 
     Conforms all three, drops orphan sales and overwrites products, then
     customers, then transactions (never appending), and writes the orphan
-    count to ``load_report``. Returns the loaded transactions.
+    count to ``load_report`` under ``target_dir``. With ``jdbc_url`` the
+    three tables replace database tables of the same names instead, with
+    connection settings from the caller. Returns the loaded transactions.
     """
     out = target_dir.rstrip("/")
     p = sales.conform_products(products)
     c = sales.conform_customers(customers)
     tx = sales.conform_purchases(purchases)
     kept = sales.drop_orphans(tx, p, c)
-    p.write.mode("overwrite").parquet(f"{out}/products")
-    c.write.mode("overwrite").parquet(f"{out}/customers")
-    kept.write.mode("overwrite").parquet(f"{out}/transactions")
-    loaded = spark.read.parquet(f"{out}/transactions")
+    if jdbc_url:
+        props = jdbc_properties or {}
+        for name, df in (("products", p), ("customers", c), ("transactions", kept)):
+            write_db_table(df, jdbc_url, name, props, mode="overwrite")
+        loaded = read_db_table(spark, jdbc_url, "transactions", props, key="transaction_id")
+    else:
+        p.write.mode("overwrite").parquet(f"{out}/products")
+        c.write.mode("overwrite").parquet(f"{out}/customers")
+        kept.write.mode("overwrite").parquet(f"{out}/transactions")
+        loaded = spark.read.parquet(f"{out}/transactions")
     report = (tx.agg(F.count(F.lit(1)).alias("sales"))
               .join(loaded.agg(F.count(F.lit(1)).alias("loaded")), how="inner")
               .withColumn("orphans", F.col("sales") - F.col("loaded")))

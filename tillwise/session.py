@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "tillwise.store.dir"
+# Layout version of the job store; a new layout never reads an older one.
+STORE_LAYOUT = "layout-2"
 
 
 def build_session(app: str = "tillwise", master: str | None = None,
@@ -87,7 +89,7 @@ def store_root(spark: SparkSession) -> str:
 def store_for(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job run against one folder of source tables."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{store_root(spark)}/{digest}/{job}"
+    return f"{store_root(spark)}/{STORE_LAYOUT}/{digest}/{job}"
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
