@@ -44,7 +44,9 @@ def fit_forecaster(train: DataFrame, trees: int = 100, depth: int = 5, learning_
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction",
                        maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed,
                        lossType="squared", maxBins=max_bins,
-                       minInstancesPerNode=min_rows_per_leaf)
+                       minInstancesPerNode=min_rows_per_leaf,
+                       # room for the split statistics of a whole tree level per pass
+                       maxMemoryInMB=1024)
     try:
         return gbt.fit(data)
     finally:
