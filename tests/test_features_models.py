@@ -142,9 +142,9 @@ def test_silhouette_exact_and_sampled(spark):
     by_id = {row["customer_id"]: row["s"] for row in exact}
     for i, cid in enumerate(pts["customer_id"]):
         assert by_id[cid] == pytest.approx(s[i], abs=1e-9)
-    every = seg.silhouette_sampled(assigned, anchors=5000, block_rows=40).first()
+    every = seg.silhouette_sampled(assigned, anchors=5000, batch_rows=40).first()
     assert every["mean_silhouette_estimate"] == pytest.approx(float(np.mean(s)), abs=1e-9)
-    some = seg.silhouette_sampled(assigned, anchors=60, block_rows=25).first()
+    some = seg.silhouette_sampled(assigned, anchors=60, batch_rows=25).first()
     assert abs(some["mean_silhouette_estimate"] - float(np.mean(s))) < 0.05
 
 

@@ -33,6 +33,7 @@ def test_csv_round_trip(spark, scratch):
 
 def test_export_skips_empty_sales(spark, scratch):
     p = tricky_products(spark)
+    # a made-up customer account
     c = spark.createDataFrame([(1, "Ann", "A@X.COM ", "New")], CUSTOMERS)
     s = spark.createDataFrame([(1, 1, 1, D(2024, 1, 1, 9, 30, 0, 250000), 2, 3.5)], PURCHASES)
     first = {r["table"]: (r["rows_written"], r["skipped"])
@@ -74,6 +75,7 @@ def test_load_tables_replaces_and_drops_orphans(spark, scratch):
 def test_load_tables_into_database(spark, scratch):
     url = "jdbc:derby:memory:tillwise_load;create=true"
     p = spark.createDataFrame([(1, "A", None, 1.0, 1)], PRODUCTS)
+    # a made-up customer account
     c = spark.createDataFrame([(1, "Ann", None, "New")], CUSTOMERS)
     s = spark.createDataFrame([(1, 1, 1, D(2024, 1, 1), 1, 2.5), (2, 1, 9, D(2024, 1, 1), 1, 1.0)], PURCHASES)
     for _ in range(2):
