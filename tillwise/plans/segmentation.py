@@ -80,18 +80,18 @@ def run_train_segmentation(spark: SparkSession, purchases: DataFrame, store: Bun
     """Fit RFM scaling and clusters, score the silhouette, publish the bundle.
 
     The silhouette is exact up to ``EXACT_SILHOUETTE_MAX`` customers and
-    sampled beyond. Returns the per-customer result and the manifest entry.
+    estimated from that many anchors beyond. Returns the per-customer result
+    and the manifest entry.
     """
     r = seg.rfm(purchases).persist()
     scaler = seg.fit_scaler(r)
     scaled = seg.scale(r, scaler).persist()
     clustering = seg.fit_clusters(scaled, r, k=3, restarts=restarts, seed=42)
     assigned = seg.assign_clusters(scaled, clustering).persist()
-    n = assigned.count()
-    if n <= EXACT_SILHOUETTE_MAX:
-        score = seg.silhouette(assigned).select("mean_silhouette").first()
-    else:
-        score = seg.silhouette_sampled(assigned).select("mean_silhouette_estimate").first()
+    # every customer is an anchor up to EXACT_SILHOUETTE_MAX, so the score is
+    # exact there and a hash-chosen sample beyond
+    score = seg.silhouette_sampled(assigned, anchors=EXACT_SILHOUETTE_MAX).select(
+        "mean_silhouette_estimate").first()
     value = None if score is None or score[0] is None else float(score[0])
     entry = save_segmentation(store, scaler, clustering, value)
     store.publish(segmentation=entry)
