@@ -124,3 +124,28 @@ named AS (SELECT p.name, CAST(coalesce(sum(units), 0) AS BIGINT) AS sold
 SELECT CAST(row_number() OVER (ORDER BY sold DESC, name ASC NULLS LAST) AS INTEGER) AS rank,
        name, sold
 FROM named ORDER BY rank LIMIT 5"""
+
+
+def category_sales_daily(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per product category and calendar day.
+
+    Sales are first summed per (product, day) with a partial aggregate, then
+    joined to the catalogue and summed per (category, day); sales of unknown
+    products and products without a category fall under a null category.
+    """
+    per = (purchases.filter(F.col("ts").isNotNull())
+           .groupBy("product_id", F.to_date("ts").alias("day"))
+           .agg(F.sum("quantity").alias("_units"), F.sum(to_money("total_price")).alias("_rev")))
+    named = per.join(products.select("product_id", "category"), "product_id", "left")
+    return named.groupBy("category", "day").agg(
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("_rev"), F.lit(0).cast("decimal(28,4)")).cast("double").alias("revenue"))
+
+
+CATEGORY_SALES_DAILY_SQL = """
+SELECT p.category, CAST(s.ts AS DATE) AS day,
+       CAST(coalesce(sum(s.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(CAST(s.total_price AS DECIMAL(18,4))), 0) AS DOUBLE) AS revenue
+FROM purchases s LEFT JOIN products p ON s.product_id = p.product_id
+WHERE s.ts IS NOT NULL
+GROUP BY p.category, CAST(s.ts AS DATE)"""

@@ -130,3 +130,8 @@ def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers in the VIP cluster with true recency, from the live bundle."""
     scaler, clustering = live_segmentation(spark, tables_dir)
     return seg.vip_customers(seg.rfm(_purchases(spark, tables_dir)), scaler, clustering)
+
+
+def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean RFM per segment label of the live bundle (true recency)."""
+    return seg.segment_summary(segment_customers(spark, tables_dir, true_recency=True))

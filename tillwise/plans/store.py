@@ -176,3 +176,9 @@ def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases rejected at load: unknown or missing product or customer, once each."""
     return sales.orphan_sales(_t(spark, tables_dir, "purchases"), _t(spark, tables_dir, "products"),
                               _t(spark, tables_dir, "customers"))
+
+
+def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per category and day."""
+    return dash.category_sales_daily(_t(spark, tables_dir, "purchases"),
+                                     _t(spark, tables_dir, "products"))
