@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import to_money
@@ -59,15 +59,11 @@ def top_products(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataF
     per_product = purchases.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     named = (per_product.join(products.select("product_id", "name"), "product_id")
              .groupBy("name").agg(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("sold")))
-    top = named.orderBy(F.col("sold").desc(), F.col("name").asc_nulls_last()).limit(k)
-    return top.select(
-        F.row_number().over(
-            _rank_window()).cast("int").alias("rank"), "name", "sold")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("sold").desc(), F.col("name").asc_nulls_last())
+    ranking = [F.col("sold").desc(), F.col("name").asc_nulls_last()]
+    top = named.orderBy(*ranking).limit(k)
+    # the window numbers at most k rows, after the limit
+    return top.select(F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"),
+                      "name", "sold")
 
 
 def dashboard(purchases: DataFrame, products: DataFrame, as_of) -> DataFrame:
