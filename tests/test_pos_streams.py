@@ -170,3 +170,21 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, scratch):
     assert got_rev == want_rev
     assert sorted(keeper.stock().collect()) == sorted(pos.stock_ledger(prods, updates, want).collect())
     assert len(keeper._versions()) >= 2
+
+
+def test_process_checkouts_is_idempotent(spark, scratch):
+    from tillwise.plans.pos import run_process_checkouts
+    checkouts = spark.createDataFrame(PAYLOADS, CHECKOUTS)
+    history = spark.createDataFrame([(41, 1, 1, D(2025, 1, 1), 1, 1.0)], PURCHASES)
+    prods = catalogue(spark)
+    first = sorted(run_process_checkouts(spark, checkouts, prods, history, scratch).collect())
+    stock_1 = sorted(spark.read.parquet(scratch + "/products").collect())
+    again = sorted(run_process_checkouts(spark, checkouts, prods, history, scratch).collect())
+    assert first == again and [r["transaction_id"] for r in first] == [42, 43, 44]
+    assert sorted(spark.read.parquet(scratch + "/products").collect()) == stock_1
+    table = spark.read.parquet(scratch + "/transactions")
+    assert table.count() == 4 and table.filter("checkout_id IS NULL").count() == 1
+    stock = {r["product_id"]: r["stock"] for r in stock_1}
+    assert stock == {1: 7, 2: None, 3: -1}
+    rejects = spark.read.parquet(scratch + "/rejects")
+    assert rejects.filter("reason = 'unknown_product'").count() == 1

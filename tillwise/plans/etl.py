@@ -78,8 +78,11 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
                     audit_tables_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Whole raw-invoice job: write products, customers, transactions.
 
-    Also writes the quarantined lines (unreadable dates) and, when a folder
-    of store tables is given, the load audit. Every output is overwritten
+    products holds (product_id, name, category, base_price, stock) and
+    customers (customer_id, name, email); the natural keys they were built
+    from go to product_keys and customer_keys. Also writes the quarantined
+    lines (unreadable dates) and, when a folder of store tables is given,
+    the load audit. Every output is overwritten
     whole, so a rerun on the same input gives the same tables. Returns the
     written transactions table.
     """
@@ -92,9 +95,17 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
     tx = etl.build_transactions(clean, products, customers)
     out = out_dir.rstrip("/")
     etl.unreadable_dates(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    products.write.mode("overwrite").parquet(f"{out}/products")
-    customers.write.mode("overwrite").parquet(f"{out}/customers")
-    tx.write.mode("overwrite").parquet(f"{out}/transactions")
+    products = products.persist()
+    customers = customers.persist()
+    products.select("product_id", "name", "category", "base_price", "stock").write.mode(
+        "overwrite").parquet(f"{out}/products")
+    products.select("product_id", "stock_code").write.mode("overwrite").parquet(f"{out}/product_keys")
+    customers.select("customer_id", "name", "email").write.mode("overwrite").parquet(
+        f"{out}/customers")
+    customers.select("customer_id", "source_customer_id").write.mode("overwrite").parquet(
+        f"{out}/customer_keys")
+    tx.select("transaction_id", "customer_id", "product_id", "ts", "quantity", "amount",
+              "source_order").write.mode("overwrite").parquet(f"{out}/transactions")
     written_p = spark.read.parquet(f"{out}/products")
     written_c = spark.read.parquet(f"{out}/customers")
     written_t = spark.read.parquet(f"{out}/transactions")
@@ -106,6 +117,8 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
                                read_table(spark, audit_tables_dir, "customers"))
         audit.write.mode("overwrite").parquet(f"{out}/load_audit")
     typed.unpersist()
+    products.unpersist()
+    customers.unpersist()
     return written_t.select("transaction_id", "customer_id", "product_id", "ts", "quantity",
                             "amount")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import pos
+from tillwise.operators.sales import conform_purchases
 from tillwise.session import store_for
 from tillwise.sources.tables import path_exists, read_table
 
@@ -25,16 +26,31 @@ def checkout_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.checkout_rejects(_t(spark, tables_dir, "checkouts"), _t(spark, tables_dir, "products"))
 
 
+def _write_products(spark: SparkSession, products: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the products table of a job store and return the written table."""
+    out = out_dir.rstrip("/")
+    products.write.mode("overwrite").parquet(f"{out}/products")
+    return spark.read.parquet(f"{out}/products")
+
+
 def deduct_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product stock after the accepted checkout lines."""
+    """Product stock after the accepted checkout lines, merged into the products table."""
     products = _t(spark, tables_dir, "products")
     lines = pos.accepted_lines(_t(spark, tables_dir, "checkouts"), products)
-    return pos.deduct_stock(products, lines)
+    return _write_products(spark, pos.deduct_stock(products, lines),
+                           store_for(spark, tables_dir, "deduct_stock"))
 
 
 def set_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product stock after the absolute stock settings."""
-    return pos.set_stock(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "stock_updates"))[0]
+    """Product stock after the absolute stock settings, merged into the products table.
+
+    Settings for unknown products are written beside it as rejected_updates.
+    """
+    out = store_for(spark, tables_dir, "set_stock")
+    updated, rejected = pos.set_stock(_t(spark, tables_dir, "products"),
+                                      _t(spark, tables_dir, "stock_updates"))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_updates")
+    return _write_products(spark, updated, out)
 
 
 def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,45 +82,47 @@ def resolve_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.resolve_scans(_t(spark, tables_dir, "scans"), _t(spark, tables_dir, "products"))
 
 
+SALE_COLUMNS = ["transaction_id", "checkout_id", "line_no", "customer_id", "product_id", "ts",
+                "quantity", "amount"]
+
+
 def run_process_checkouts(spark: SparkSession, checkouts: DataFrame, products: DataFrame,
                           purchases: DataFrame, out_dir: str) -> DataFrame:
     """Whole checkout job against a store folder; reruns add nothing.
 
-    Writes malformed and rejected requests (with reasons), appends the sale
-    lines of accepted carts not yet recorded (keyed by checkout and line),
-    and rewrites product stock as the catalogue stock minus all recorded
-    checkout sales, so stock never drifts on a rerun. Returns the sale rows
-    recorded for these checkouts.
+    The store's transactions table starts as the conformed sales history.
+    The job writes malformed and rejected requests (with reasons), appends
+    the sale lines of accepted carts not yet recorded (keyed by checkout and
+    line, ids continuing after the largest stored id), and rewrites product
+    stock as the catalogue stock minus all recorded checkout sales, so stock
+    never drifts on a rerun. Returns the sale rows recorded for these
+    checkouts.
     """
     out = out_dir.rstrip("/")
-    sales_path = f"{out}/checkout_sales"
+    tx_path = f"{out}/transactions"
+    if not path_exists(spark, f"{tx_path}/_SUCCESS"):
+        history = conform_purchases(purchases).select(
+            "transaction_id", F.lit(None).cast("long").alias("checkout_id"),
+            F.lit(None).cast("int").alias("line_no"), "customer_id", "product_id", "ts",
+            "quantity", "amount")
+        history.write.mode("overwrite").parquet(tx_path)
     parsed = pos.parse_checkouts(checkouts).persist()
     pos.rejects_of(parsed, products).write.mode("overwrite").parquet(f"{out}/rejects")
     lines = pos.split_accepted(pos.checkout_lines(parsed), products)[0].select(
         "checkout_id", "line_no", "customer_id", "product_id", "ts", "quantity", "amount")
-    recorded = spark.read.parquet(sales_path) if path_exists(spark, sales_path) else None
-    if recorded is not None:
-        fresh = lines.join(recorded.select("checkout_id", "line_no"), ["checkout_id", "line_no"],
-                           "left_anti")
-        first = max(pos.next_transaction_id(purchases), pos.next_transaction_id(recorded))
-    else:
-        fresh = lines
-        first = pos.next_transaction_id(purchases)
+    recorded = spark.read.parquet(tx_path)
+    fresh = lines.join(recorded.filter(F.col("checkout_id").isNotNull())
+                       .select("checkout_id", "line_no"), ["checkout_id", "line_no"], "left_anti")
     if not fresh.isEmpty():
-        pos.number_sales(fresh, first).write.mode("append").parquet(sales_path)
-    all_sales = spark.read.parquet(sales_path) if path_exists(spark, sales_path) else None
-    if all_sales is None:
-        parsed.unpersist()
-        return pos.number_sales(lines, first).filter(F.lit(False))
-    stock = pos.deduct_stock(products, all_sales)
-    version = f"{out}/products"
-    stock.write.mode("overwrite").parquet(version + "_next")
-    spark.read.parquet(version + "_next").write.mode("overwrite").parquet(version)
+        numbered = pos.number_sales(fresh, pos.next_transaction_id(recorded))
+        numbered.select(*SALE_COLUMNS).write.mode("append").parquet(tx_path)
     parsed.unpersist()
+    sold = spark.read.parquet(tx_path).filter(F.col("checkout_id").isNotNull())
+    stock = pos.deduct_stock(products, sold)
+    stock.write.mode("overwrite").parquet(f"{out}/products_next")
+    spark.read.parquet(f"{out}/products_next").write.mode("overwrite").parquet(f"{out}/products")
     mine = checkouts.select("checkout_id").distinct()
-    return all_sales.join(mine, "checkout_id", "left_semi").select(
-        "transaction_id", "checkout_id", "line_no", "customer_id", "product_id", "ts", "quantity",
-        "amount")
+    return sold.join(mine, "checkout_id", "left_semi").select(*SALE_COLUMNS)
 
 
 def process_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
