@@ -213,3 +213,20 @@ def test_reorder_boundaries(spark):
     assert got == {1: ("A", 10, "CRITICAL", 6), 2: ("Unknown Product", 10, "LOW", 5),
                    3: ("Unknown Product", 10, "LOW", 1), 5: ("E", 4, "CRITICAL", 6),
                    6: ("F", 0, "CRITICAL", 7), 7: ("G", 0, "LOW", 5), 8: ("H", 0, "LOW", 5)}
+
+
+def test_history_context_spans_many_small_buckets(spark):
+    rng = random.Random(9)
+    rows = [(rng.randint(1, 3), D(2024, 1, 1) + dt.timedelta(minutes=i), rng.randint(1, 9))
+            for i in range(400)]
+    series = spark.createDataFrame(rows, "product_id long, ts timestamp_ntz, quantity long")
+    hist = feat.with_history(series, "product_id", "ts", 7, partitions=60)
+    w = Window.partitionBy("product_id", "_tw_bucket").orderBy("ts")
+    got = (hist.withColumn("lag_7", F.lag("quantity", 7).over(w))
+           .withColumn("lag_1", F.lag("quantity", 1).over(w))
+           .filter(~F.col("_tw_ctx")).select("product_id", "ts", "lag_1", "lag_7"))
+    plain = Window.partitionBy("product_id").orderBy("ts")
+    want = series.select("product_id", "ts", F.lag("quantity", 1).over(plain).alias("lag_1"),
+                         F.lag("quantity", 7).over(plain).alias("lag_7"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert hist.select("_tw_bucket").distinct().count() > 10
