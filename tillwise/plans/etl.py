@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import etl
-from tillwise.session import store_for
+from tillwise.session import scratch_tables, store_for
 from tillwise.sources.invoices import read_invoices as _read_invoices
 from tillwise.sources.tables import read_table, table_path
 
@@ -86,6 +86,12 @@ def run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
     whole, so a rerun on the same input gives the same tables. Returns the
     written transactions table.
     """
+    with scratch_tables(spark):
+        return _run_invoice_etl(spark, invoices_path, out_dir, audit_tables_dir, fmt)
+
+
+def _run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
+                     audit_tables_dir: str | None, fmt: str) -> DataFrame:
     # the typed lines feed the quarantine, both dimensions and the facts, so
     # they are parsed once per run and kept while the job runs
     typed = _read_invoices(spark, invoices_path, fmt).persist()

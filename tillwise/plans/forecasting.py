@@ -14,6 +14,7 @@ from tillwise.operators import features as feat
 from tillwise.operators import forecasting as fc
 from tillwise.plans.bundle import BundleStore, load_forecaster, save_forecaster
 from tillwise.plans.segmentation import bundle_store, live_segmentation
+from tillwise.session import scratch_tables
 from tillwise.sources.tables import read_table
 
 # Settings of the offline model and of the smaller model refitted on demand.
@@ -48,6 +49,11 @@ def forecast_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_train_forecaster(spark: SparkSession, purchases: DataFrame, products: DataFrame,
                          store: BundleStore, include_current: bool = True) -> DataFrame:
     """Features, 80/20 split, boosted trees, holdout RMSE; publish encoder and model."""
+    with scratch_tables(spark):
+        return _train(spark, purchases, products, store, include_current)
+
+
+def _train(spark, purchases, products, store, include_current):
     rows, codes = feat.training_set(purchases, products, "timestamp", include_current)
     split, train, test, model = _split_fit(rows)
     scored = fc.predict(model, test)
@@ -86,6 +92,11 @@ def run_retrain_forecaster(spark: SparkSession, purchases: DataFrame, products:
     manifest commits. An empty training set or a failed fit keeps the live
     bundle as it is.
     """
+    with scratch_tables(spark):
+        return _retrain(spark, purchases, products, store)
+
+
+def _retrain(spark, purchases, products, store):
     rows, codes = feat.training_set(purchases, products)
     rows = rows.persist()
     n = rows.count()

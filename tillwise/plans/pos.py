@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import pos
 from tillwise.operators.sales import conform_purchases
-from tillwise.session import store_for
+from tillwise.session import scratch_tables, store_for
 from tillwise.sources.tables import path_exists, read_table
 
 
@@ -114,8 +114,9 @@ def run_process_checkouts(spark: SparkSession, checkouts: DataFrame, products: D
     fresh = lines.join(recorded.filter(F.col("checkout_id").isNotNull())
                        .select("checkout_id", "line_no"), ["checkout_id", "line_no"], "left_anti")
     if not fresh.isEmpty():
-        numbered = pos.number_sales(fresh, pos.next_transaction_id(recorded))
-        numbered.select(*SALE_COLUMNS).write.mode("append").parquet(tx_path)
+        with scratch_tables(spark):
+            numbered = pos.number_sales(fresh, pos.next_transaction_id(recorded))
+            numbered.select(*SALE_COLUMNS).write.mode("append").parquet(tx_path)
     parsed.unpersist()
     sold = spark.read.parquet(tx_path).filter(F.col("checkout_id").isNotNull())
     stock = pos.deduct_stock(products, sold)

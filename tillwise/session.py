@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,13 +94,43 @@ def store_for(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{store_root(spark)}/{STORE_LAYOUT}/{digest}/{job}"
 
 
+_SCRATCH = threading.local()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """Delete, on exit, the lineage-cut tables that :func:`materialize` wrote inside.
+
+    For jobs whose results are fully written before they return: only the
+    folders this run created are removed, nothing else.
+    """
+    made: list[str] = []
+    stack = getattr(_SCRATCH, "stack", None)
+    if stack is None:
+        stack = _SCRATCH.stack = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but columnar and compressed; the
-    written table is the recovery point when an executor is lost.
+    written table is the recovery point when an executor is lost. Inside
+    :func:`scratch_tables` the table is removed when the block ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/tillwise-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    stack = getattr(_SCRATCH, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.parquet(path)
