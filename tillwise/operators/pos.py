@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import leading_integer
@@ -69,11 +69,17 @@ def split_accepted(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, Da
     """(lines of accepted carts, ids of carts naming an unknown product).
 
     A cart is accepted only whole: one unknown product rejects all its lines.
+    The lines of a request come from one deduplicated row, already grouped by
+    checkout id, so a window over the checkout id decides without parsing
+    the requests again; each window group is one cart's items.
     """
-    unknown = (lines.join(products.select("product_id"), "product_id", "left_anti")
-               .select("checkout_id").distinct())
-    accepted = lines.join(unknown, "checkout_id", "left_anti")
-    return accepted, unknown
+    known = products.select("product_id").distinct().withColumn("_known", F.lit(1))
+    flagged = lines.join(known, "product_id", "left").withColumn(
+        "_all_known", F.min(F.coalesce(F.col("_known"), F.lit(0))).over(
+            Window.partitionBy("checkout_id")))
+    accepted = flagged.filter(F.col("_all_known") == 1).drop("_known", "_all_known")
+    unknown = flagged.filter(F.col("_all_known") == 0).select("checkout_id").distinct()
+    return accepted.select(*lines.columns), unknown
 
 
 def accepted_lines(checkouts: DataFrame, products: DataFrame,
