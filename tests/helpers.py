@@ -28,7 +28,3 @@ def duck_rows(folder, sql):
     for t in STORE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return sorted(repr(tuple(norm(x) for x in r)) for r in con.sql(sql).fetchall())
-
-
-def frame(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
