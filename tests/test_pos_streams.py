@@ -188,3 +188,24 @@ def test_process_checkouts_is_idempotent(spark, scratch):
     assert stock == {1: 7, 2: None, 3: -1}
     rejects = spark.read.parquet(scratch + "/rejects")
     assert rejects.filter("reason = 'unknown_product'").count() == 1
+
+
+def test_late_settings_land_by_event_time(spark, scratch):
+    # each file arrives as its own micro-batch: settings and sales out of time order
+    settings = [[(1, D(2026, 1, 1, 9), 1, 10)], [(2, D(2026, 1, 1, 9, 30), 1, 20)],
+                [(3, D(2026, 1, 1, 11), 1, 5)]]
+    carts = [[(1, D(2026, 1, 1, 10), '{"items": [{"product_id": 1, "quantity": 3, "price": 1}]}')],
+             [(2, D(2026, 1, 1, 12), '{"items": [{"product_id": 1, "quantity": 2, "price": 1}]}')]]
+    for i, rows in enumerate(settings):
+        spark.createDataFrame(rows, STOCK_UPDATES).coalesce(1).write.parquet(f"{scratch}/u/{i}")
+    for i, rows in enumerate(carts):
+        spark.createDataFrame(rows, CHECKOUTS).coalesce(1).write.parquet(f"{scratch}/c/{i}")
+    keeper = StoreStream(spark, catalogue(spark), scratch + "/out", track_stock=True)
+    events = checkout_envelope(spark.readStream.schema(CHECKOUTS).option("maxFilesPerTrigger", 1)
+                               .option("recursiveFileLookup", "true").parquet(scratch + "/c")).unionByName(
+        setting_envelope(spark.readStream.schema(STOCK_UPDATES).option("maxFilesPerTrigger", 1)
+                         .option("recursiveFileLookup", "true").parquet(scratch + "/u")))
+    keeper.start(events).awaitTermination()
+    stock = {r["product_id"]: (r["stock"], r["alert"]) for r in keeper.stock().collect()}
+    assert stock[1] == (3, True) and stock[3] == (0, True)
+    assert len(keeper._versions()) >= 2
