@@ -175,8 +175,8 @@ def second_pass(labels: list[str]) -> list[str]:
 def extract_text(page: str | None) -> str:
     """The main text of one page: content blocks joined by one space."""
     blocks = page_blocks(page or "")
-    has_article = any(place == "article" and len(text) >= SHORT_CHARS
-                      for text, _, place in blocks)
+    has_article = any(place == "article" and density <= MAX_LINK_DENSITY
+                      for _, density, place in blocks)
     labels = second_pass([first_pass(*b, has_article) for b in blocks])
     return " ".join(text for (text, _, _), label in zip(blocks, labels) if label == "content")
 
