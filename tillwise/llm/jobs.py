@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, extraction, language, packing, warc
+from tillwise.llm import decontamination, extraction, language, packing, vectors, warc
 from tillwise.session import checkpoint_root, materialize
 from tillwise.sources.tables import table_path
 
@@ -89,3 +89,8 @@ def pack_digests(docs: DataFrame) -> DataFrame:
     slim = materialize(pieces.select("doc_id", "start", "length",
                                      F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return packing.pack_pieces(slim, ["doc_id", "start", "ids_crc32", "doc_tokens"])
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups among all embeddings of equal label."""
+    return vectors.near_vectors(corpus_table(spark, tables_dir, "embeddings"))
