@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, extraction, language, packing, vectors, warc
+from tillwise.llm import decontamination, extraction, language, packing, secrets, shingle_join, vectors, warc
 from tillwise.session import checkpoint_root, materialize
 from tillwise.sources.tables import table_path
 
@@ -94,3 +94,24 @@ def pack_digests(docs: DataFrame) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups among all embeddings of equal label."""
     return vectors.near_vectors(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, scanned through a ledger of distinct contents."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ledger = new_folder(spark, "ledger")
+    secrets.update_ledger(docs, ledger)
+    spans = F.col("secrets")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(spans) - F.size(F.array_remove(kinds, r.kind))).cast("long")
+              .alias(f"n_{r.kind}") for r in secrets.RULES]
+    text = secrets.span_text(spans)
+    return secrets.findings(docs, ledger).select(
+        "doc_id", *counts, F.sha2(text.cast("binary"), 256).alias("base_sha256"),
+        text.alias("spans"))
+
+
+def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by the Jaccard similarity of their word shingles."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return shingle_join.near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
