@@ -9,12 +9,13 @@ order, rare shingles first. Similar sets share at least ``m`` shingles within
 prefixes that are ``m - 1`` longer than the shortest that must share one. Each
 document picks its own ``m`` by estimated cost: a longer prefix reads more
 postings but leaves fewer candidates to verify. A pair is a candidate when it
-shares as many prefix shingles as the smaller ``m`` of the two asks for.
+shares as many prefix shingles as both prefix lengths and set sizes ask for.
 
-Groups of copies are never expanded into all pairs. Equal sets are one node.
-Then each node is verified against a few hubs of its posting lists, and nodes
-that link are joined; the full candidate join runs between the groups that
-remain apart, so no link between different groups is lost.
+Groups of copies are never expanded into rows of pairs. Equal sets are one
+node. Nodes that share most of their prefixes with one hub form a family, whose
+sets are compared in blocks inside tasks; only links that connect them leave a
+task. Candidate pairs are written out between different families alone, so
+every candidate is verified once, one way or the other.
 
 Null and empty texts, and texts without words, have no shingles and link with
 nothing. Repeated rows are equal sets. An empty table gives no rows.
@@ -28,8 +29,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from tillwise.llm.components import connect
+from tillwise.llm.components import connect, spanning_links
 from tillwise.llm.words import mix, shingles, word_hashes
 from tillwise.session import materialize
 
@@ -39,8 +41,8 @@ SIMILARITY = 0.75
 COUNTERS = 1 << 20
 # Cost of verifying a candidate, in postings read.
 VERIFY_COST = 50
-# Rounds of hub verification before the join between groups.
-HUB_ROUNDS = 3
+# Sets of a family that one task compares with as many others.
+BLOCK_SETS = 1_000
 # Bits of the filter that picks the documents to read again for verification.
 FILTER_BITS = 1 << 23
 
@@ -117,9 +119,9 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
                     continue
                 frequency = shared.value[_counter(tokens)]
                 order = np.lexsort((tokens, frequency))
-                length, matches = choose_prefix(frequency[order], percent)
+                length, _ = choose_prefix(frequency[order], percent)
                 parts.append((tokens[order[:length]].view(np.int64), set_id(tokens),
-                              len(tokens), matches))
+                              len(tokens), len(tokens) - length))
                 held += length
                 if held > 200_000:
                     yield _posting_rows(parts)
@@ -128,110 +130,145 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
                 yield _posting_rows(parts)
 
     return docs.select("text").mapInPandas(
-        postings, "token long, node long, n int, matches int")
+        postings, "token long, node long, n int, rest int")
 
 
 def _posting_rows(parts: list[tuple]) -> pd.DataFrame:
     sizes = [len(p[0]) for p in parts]
     return pd.DataFrame({"token": np.concatenate([p[0] for p in parts])} | {
         name: np.repeat(np.array([p[i] for p in parts]), sizes)
-        for i, name in ((1, "node"), (2, "n"), (3, "matches"))})
-
-
-class Verifier:
-    """Exact check of candidate pairs, reading again only the documents they name."""
-
-    def __init__(self, docs: DataFrame, firsts: DataFrame, size: int, percent: int):
-        self.docs, self.firsts, self.size, self.percent = docs, firsts, size, percent
-
-    def _sets(self, pairs: DataFrame) -> DataFrame:
-        size = self.size
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        bit = F.pmod(F.xxhash64("first_doc"), F.lit(FILTER_BITS))
-        words = nodes.join(self.firsts, "node").select(bit.alias("bit")).groupBy(
-            (F.col("bit") / 32).cast("int").alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
-        chosen = np.zeros(FILTER_BITS // 32, dtype=np.int64)
-        chosen[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-        shared = self.docs.sparkSession.sparkContext.broadcast(chosen)
-
-        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                at = batch["bit"].to_numpy()
-                wanted = shared.value[at // 32] >> (at % 32) & 1 == 1
-                texts = batch["text"][wanted]
-                for k in range(0, len(texts), 500):
-                    sets = [shingles(word_hashes(t or ""), size) for t in texts.iloc[k:k + 500]]
-                    yield pd.DataFrame({"node": [set_id(s) for s in sets],
-                                        "tokens": [s.tobytes() for s in sets]})
-
-        found = self.docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"),
-                                 "text").mapInPandas(read, "node long, tokens binary")
-        return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that are similar."""
-        percent = self.percent
-
-        @F.pandas_udf("boolean")
-        def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-            out = []
-            for x, y in zip(left, right):
-                a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                out.append(100 * both >= percent * (len(a) + len(b) - both))
-            return pd.Series(out, dtype=bool)
-
-        sets = self._sets(pairs)
-        joined = pairs.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("_b")), "b")
-        joined = joined.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("_a")), "a")
-        return materialize(joined.where(similar("_a", "_b")).select("a", "b"), "links")
-
-
-def _with_groups(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Postings with each node's group, without lists that lie within one group."""
-    if groups is None:
-        placed = postings.withColumn("group", F.col("node"))
-    else:
-        placed = postings.drop("group").join(
-            groups.select("node", F.col("component").alias("group")), "node", "left").withColumn(
-            "group", F.coalesce("group", "node"))
-    ends = placed.groupBy("token").agg(
-        F.min(F.struct("group", "node", "n", "matches")).alias("low"),
-        F.max(F.struct("group", "node", "n", "matches")).alias("high")).where(
-        F.col("low.group") != F.col("high.group"))
-    return placed.drop("low", "high").join(ends, "token")
-
-
-def _fits(n, other, percent: int):
-    """Whether sets of these sizes can be similar at all."""
-    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
+        for i, name in ((1, "node"), (2, "n"), (3, "rest"))})
+
+
+def read_sets(docs: DataFrame, nodes: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``tokens`` of the given nodes, from their documents' whole texts.
+
+    A bit filter of fixed size tells tasks which documents to read again; what it
+    lets through by chance is dropped by a join.
+    """
+    words = nodes.join(firsts, "node").select(
+        F.pmod(F.xxhash64("first_doc"), F.lit(FILTER_BITS)).alias("bit")).groupBy(
+        (F.col("bit") / 32).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
+    chosen = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+    chosen[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["bit"].to_numpy()
+            texts = batch["text"][shared.value[at // 32] >> (at % 32) & 1 == 1]
+            for k in range(0, len(texts), 500):
+                sets = [shingles(word_hashes(t or ""), size) for t in texts.iloc[k:k + 500]]
+                yield pd.DataFrame({"node": [set_id(s) for s in sets],
+                                    "tokens": [s.tobytes() for s in sets]})
+
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    found = docs.select(bit, "text").mapInPandas(read, "node long, tokens binary")
+    return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
+
+
+def _enough(shared, n, other_n, rest, other_rest, percent: int):
+    """Whether so many shared prefix shingles leave room for a similar pair.
+
+    Similar sets share ``percent / (100 + percent)`` of their summed sizes, and
+    at most ``rest`` of that lies behind a prefix.
+    """
+    return (100 + percent) * (shared + F.greatest(rest, other_rest)) >= percent * (n + other_n)
 
 
 def hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """For each node the hub of another group it shares most prefix shingles with."""
-    hub = F.when(F.col("low.group") != F.col("group"), F.col("low")).otherwise(F.col("high"))
-    shared = (postings.select("node", "n", "matches", hub.alias("hub"))
-              .where(_fits(F.col("n"), F.col("hub.n"), percent))
-              .groupBy("node", F.col("hub.node").alias("hub"))
-              .agg(F.count("*").alias("shared"),
-                   F.min(F.least("matches", "hub.matches")).alias("least")))
-    return shared.where(F.col("shared") >= F.col("least")).groupBy("node").agg(
-        F.max_by("hub", F.struct("shared", "hub")).alias("hub")).select(
-        F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-
-
-def group_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs between different groups."""
-    left = postings.select("token", "node", "n", "matches", "group")
-    right = left.select("token", *[F.col(c).alias(f"_{c}")
-                                   for c in ("node", "n", "matches", "group")])
+    """For each node the hub (end of a posting list) it shares most prefix shingles with."""
+    row = F.struct("node", "n", "rest")
+    ends = postings.groupBy("token").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    met = postings.join(ends, "token").withColumn(
+        "hub", F.explode(F.array("low", "high"))).where(F.col("hub.node") != F.col("node"))
+    shared = met.groupBy("node", "n", "rest", "hub").agg(F.count("*").alias("shared"))
+    # a hub is not the end of all lists it is in, so half the matches are enough here
+    return (shared.where(_enough(2 * F.col("shared"), F.col("n"), F.col("hub.n"), F.col("rest"),
+                                 F.col("hub.rest"), percent))
+            .groupBy("node").agg(F.max_by("hub.node", F.struct("shared", "hub.node")).alias("hub"))
+            .select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+
+def similar_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Matrix of which sets of ``left`` are similar to which of ``right``."""
+    sizes = np.array([len(s) for s in right])
+    owner = np.repeat(np.arange(len(right)), sizes)
+    tokens = np.concatenate(right)
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    hit = np.zeros((len(left), len(right)), dtype=bool)
+    for i, own in enumerate(left):
+        start, end = (np.searchsorted(tokens, own, side=s) for s in ("left", "right"))
+        count = end - start
+        start, count = start[count > 0], count[count > 0]
+        at = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+        both = np.bincount(owner[at], minlength=len(right))
+        hit[i] = 100 * both >= percent * (len(own) + sizes - both)
+    return hit
+
+
+def family_links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what is linked within each family.
+
+    A family is cut into blocks by hash and every pair of its blocks is a task's
+    work, so a family of any size is spread out.
+    """
+    placed = sets.join(families, "node")
+    counts = families.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    placed = placed.join(counts, "family").withColumn("block", block).withColumn(
+        "pair", F.explode(F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(
+                F.least(b, F.col("block")).alias("a"), F.greatest(b, F.col("block")).alias("b")))))
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        a, b = part["a"].iloc[0], part["b"].iloc[0]
+        left, right = part[part["block"] == a], part[part["block"] == b]
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []})
+        ids, others = left["node"].to_numpy(), right["node"].to_numpy()
+        hit = similar_sets(*[[np.frombuffer(t, np.uint64) for t in side["tokens"]]
+                             for side in (left, right)], percent)
+        hit &= ids[:, None] != others[None, :]
+        return pd.DataFrame(spanning_links(hit, ids, others), columns=["a", "b"])
+
+    return placed.select("family", "pair.*", "block", "node", "tokens").groupBy(
+        "family", "a", "b").applyInPandas(link, "a long, b long")
+
+
+def pairs_between(postings: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of nodes in different families."""
+    placed = postings.join(families, "node", "left").withColumn(
+        "family", F.coalesce("family", "node"))
+    mixed = placed.groupBy("token").agg(
+        F.min("family").alias("low"), F.max("family").alias("high")).where(
+        F.col("low") != F.col("high")).select("token")
+    left = materialize(placed.join(mixed, "token"), "postings")
+    right = left.select("token", *[F.col(c).alias(f"_{c}") for c in ("node", "n", "rest", "family")])
+    smaller, larger = F.least("n", "_n"), F.greatest("n", "_n")
     return (left.join(right, "token")
-            .where((F.col("node") > F.col("_node")) & (F.col("group") != F.col("_group"))
-                   & _fits(F.col("n"), F.col("_n"), percent))
-            .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("matches", "_matches")).alias("least"))
-            .where(F.col("shared") >= F.col("least")).select("a", "b"))
+            .where((F.col("node") > F.col("_node")) & (F.col("family") != F.col("_family"))
+                   & (100 * smaller >= percent * larger))
+            .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"), "n", "_n", "rest",
+                     "_rest").agg(F.count("*").alias("shared"))
+            .where(_enough(F.col("shared"), F.col("n"), F.col("_n"), F.col("rest"),
+                           F.col("_rest"), percent)).select("a", "b"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar."""
+    @F.pandas_udf(BooleanType())
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([bool(similar_sets([np.frombuffer(x, np.uint64)],
+                                            [np.frombuffer(y, np.uint64)], percent)[0, 0])
+                          for x, y in zip(left, right)], dtype=bool)
+
+    joined = pairs.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("_b")), "b")
+    joined = joined.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("_a")), "a")
+    return joined.where(similar("_a", "_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -251,15 +288,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     postings = materialize(
         prefix_postings(docs, counts, size, percent).dropDuplicates(["token", "node"])
         .withColumn("listed", per_list).where(F.col("listed") > 1).drop("listed"), "postings")
-    verifier = Verifier(docs, firsts, size, percent)
-    groups, links = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        postings = materialize(_with_groups(postings, groups), "postings")
-        find = hub_pairs if turn < HUB_ROUNDS else group_pairs
-        pairs = materialize(find(postings, percent), "pairs")
-        found = verifier.links(pairs)
-        links = found if links is None else links.union(found)
-        groups = connect(links)
+    families = connect(materialize(hub_pairs(postings, percent), "hubs"), roots=True).select(
+        "node", F.col("component").alias("family"))
+    near = family_links(read_sets(docs, families.select("node"), firsts, size), families, percent)
+    pairs = materialize(pairs_between(postings, families, percent), "pairs")
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    far = similar_pairs(pairs, read_sets(docs, ends, firsts, size), percent)
+    groups = connect(near.union(far))
     named = sets.join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = named.where(F.col("component").isNotNull()).groupBy("component").agg(

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.components import connect
+from tillwise.llm.components import connect, spanning_links
 from tillwise.session import materialize
 
 COSINE = 0.98
@@ -129,28 +129,6 @@ def _blocks(placed: DataFrame) -> DataFrame:
         "label", "n", "cell", "pair.*", "home", "block", "node", "copies", "u")
 
 
-def spanning_links(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Links (two columns of ids) that connect what the marked pairs connect, at most one a node."""
-    rows_left, rows_right = hit.any(axis=1), hit.any(axis=0)
-    found = []
-    while rows_left.any():
-        front = np.array([rows_left.argmax()])
-        root = left[front[0]]
-        rows_left[front] = False
-        while len(front):
-            across = np.flatnonzero(hit[front].any(axis=0) & rows_right)
-            rows_right[across] = False
-            found.append(right[across])
-            found.append(np.full(len(across), root))
-            front = np.flatnonzero(hit[:, across].any(axis=1) & rows_left)
-            rows_left[front] = False
-            found.append(left[front])
-            found.append(np.full(len(front), root))
-    if not found:
-        return np.empty((0, 2), dtype=np.int64)
-    return np.column_stack([np.concatenate(found[0::2]), np.concatenate(found[1::2])])
-
-
 def _block_links(least_cosine: float):
     """Result of one pair of blocks: link counts of home vectors (``other`` null) and links."""
     def links(part: pd.DataFrame) -> pd.DataFrame:
