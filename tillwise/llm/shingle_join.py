@@ -43,8 +43,8 @@ COUNTERS = 1 << 20
 VERIFY_COST = 50
 # Sets of a family that one task compares with as many others.
 BLOCK_SETS = 1_000
-# Bits of the filter that picks the documents to read again for verification.
-FILTER_BITS = 1 << 23
+# Slots of the filter that picks the documents to read again for verification.
+FILTER_SLOTS = 1 << 22
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
@@ -95,13 +95,28 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
             for text in batch["text"]:
                 np.add.at(total, _counter(shingles(word_hashes(text or ""), size)), 1)
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": at, "n": total[at]})
+        yield pd.DataFrame({"slot": at, "n": total[at]})
 
-    rows = docs.select("text").mapInPandas(count, "counter int, n long").groupBy(
-        "counter").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNTERS, dtype=np.int64)
-    total[rows["counter"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
-    return total
+    rows = docs.select("text").mapInPandas(count, "slot int, n long").groupBy(
+        "slot").agg(F.sum("n").alias("n"))
+    return gather_slots(rows, COUNTERS, np.int64)
+
+
+def gather_slots(rows: DataFrame, size: int, kind: type) -> np.ndarray:
+    """An array of fixed ``size`` from rows of ``slot`` and ``n``, packed before it is collected."""
+    width = size // 256
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(width, dtype=kind)
+        found[part["slot"].to_numpy() % width] = part["n"].to_numpy()
+        return pd.DataFrame({"piece": [part["slot"].iloc[0] // width], "data": [found.tobytes()]})
+
+    pieces = rows.groupBy(F.floor(F.col("slot") / width)).applyInPandas(
+        pack, "piece int, data binary")
+    total = np.zeros((256, width), dtype=kind)
+    for row in pieces.toLocalIterator():
+        total[row["piece"]] = np.frombuffer(row["data"], dtype=kind)
+    return total.reshape(-1)
 
 
 def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -143,28 +158,23 @@ def _posting_rows(parts: list[tuple]) -> pd.DataFrame:
 def read_sets(docs: DataFrame, nodes: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     """``node`` and ``tokens`` of the given nodes, from their documents' whole texts.
 
-    A bit filter of fixed size tells tasks which documents to read again; what it
-    lets through by chance is dropped by a join.
+    A filter of fixed size tells tasks which documents to read again; what it lets
+    through by chance is dropped by a join.
     """
-    words = nodes.join(firsts, "node").select(
-        F.pmod(F.xxhash64("first_doc"), F.lit(FILTER_BITS)).alias("bit")).groupBy(
-        (F.col("bit") / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
-    chosen = np.zeros(FILTER_BITS // 32, dtype=np.int64)
-    chosen[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).cast("int").alias("slot")
+    wanted = nodes.join(firsts, "node").select(F.col("first_doc").alias("doc_id")).select(
+        slot).distinct().withColumn("n", F.lit(1))
+    shared = docs.sparkSession.sparkContext.broadcast(gather_slots(wanted, FILTER_SLOTS, np.uint8))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = batch["bit"].to_numpy()
-            texts = batch["text"][shared.value[at // 32] >> (at % 32) & 1 == 1]
+            texts = batch["text"][shared.value[batch["slot"].to_numpy()] == 1]
             for k in range(0, len(texts), 500):
                 sets = [shingles(word_hashes(t or ""), size) for t in texts.iloc[k:k + 500]]
                 yield pd.DataFrame({"node": [set_id(s) for s in sets],
                                     "tokens": [s.tobytes() for s in sets]})
 
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
-    found = docs.select(bit, "text").mapInPandas(read, "node long, tokens binary")
+    found = docs.select(slot, "text").mapInPandas(read, "node long, tokens binary")
     return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
 
