@@ -76,30 +76,31 @@ def choose_prefix(frequency: np.ndarray, percent: int) -> tuple[int, int]:
     return int(lengths[best]), int(matches[best])
 
 
-def document_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Slim row per document: ``doc_id``, set size and set id (null without words)."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles(word_hashes(t or ""), size) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in found],
-                "node": pd.array([set_id(s) if len(s) else None for s in found], dtype="Int64")})
-    return docs.mapInPandas(sets, "doc_id long, n_shingles long, node long")
-
+def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Set size and set id of every document, and how many documents each counter holds.
 
-def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """Documents per counter, over all documents. The result has a fixed size."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Both come from one pass over all texts; the counters have a fixed size.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, _counter(shingles(word_hashes(text or ""), size)), 1)
+            found = [shingles(word_hashes(t or ""), size) for t in batch["text"]]
+            if any(map(len, found)):
+                total += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in found],
+                "node": pd.array([set_id(s) if len(s) else None for s in found], dtype="Int64"),
+                "slot": pd.array([None] * len(found), dtype="Int32")})
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": at, "n": total[at]})
+        yield pd.DataFrame({"doc_id": pd.array([None] * len(at), dtype="Int64"), "n": total[at],
+                            "node": pd.array([None] * len(at), dtype="Int64"),
+                            "slot": pd.array(at, dtype="Int32")})
 
-    rows = docs.select("text").mapInPandas(count, "slot int, n long").groupBy(
-        "slot").agg(F.sum("n").alias("n"))
-    return gather_slots(rows, COUNTERS, np.int64)
+    rows = materialize(docs.mapInPandas(read, "doc_id long, n long, node long, slot int"), "sets")
+    counts = rows.where(F.col("slot").isNotNull()).groupBy("slot").agg(F.sum("n").alias("n"))
+    sets = rows.where(F.col("slot").isNull()).select(
+        "doc_id", F.col("n").alias("n_shingles"), "node")
+    return sets, gather_slots(counts, COUNTERS, np.int64)
 
 
 def gather_slots(rows: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -136,7 +137,7 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
                 order = np.lexsort((tokens, frequency))
                 length, _ = choose_prefix(frequency[order], percent)
                 parts.append((tokens[order[:length]].view(np.int64), set_id(tokens),
-                              len(tokens), len(tokens) - length))
+                              len(tokens) - length))
                 held += length
                 if held > 200_000:
                     yield _posting_rows(parts)
@@ -144,15 +145,24 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
             if parts:
                 yield _posting_rows(parts)
 
-    return docs.select("text").mapInPandas(
-        postings, "token long, node long, n int, rest int")
+    return docs.select("text").mapInPandas(postings, "token long, node long, rest int")
 
 
 def _posting_rows(parts: list[tuple]) -> pd.DataFrame:
     sizes = [len(p[0]) for p in parts]
-    return pd.DataFrame({"token": np.concatenate([p[0] for p in parts])} | {
-        name: np.repeat(np.array([p[i] for p in parts]), sizes)
-        for i, name in ((1, "node"), (2, "n"), (3, "rest"))})
+    return pd.DataFrame({"token": np.concatenate([p[0] for p in parts]),
+                         "node": np.repeat(np.array([p[1] for p in parts]), sizes),
+                         "rest": np.repeat(np.array([p[2] for p in parts]), sizes)})
+
+
+def shared_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Postings of shingles that stand in the prefixes of two or more different sets."""
+    same = Window.partitionBy("token")
+    shared = postings.withColumn("low", F.min("node").over(same)).withColumn(
+        "high", F.max("node").over(same)).where(F.col("low") != F.col("high")).drop("low", "high")
+    sizes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(
+        F.first("n_shingles").cast("int").alias("n"))
+    return materialize(shared.dropDuplicates(["token", "node"]).join(sizes, "node"), "postings")
 
 
 def read_sets(docs: DataFrame, nodes: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
@@ -187,6 +197,10 @@ def _enough(shared, n, other_n, rest, other_rest, percent: int):
     return (100 + percent) * (shared + F.greatest(rest, other_rest)) >= percent * (n + other_n)
 
 
+def _like_size(n, other_n, percent: int):
+    return 100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)
+
+
 def hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """For each node the hub (end of a posting list) it shares most prefix shingles with."""
     row = F.struct("node", "n", "rest")
@@ -194,9 +208,9 @@ def hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
     met = postings.join(ends, "token").withColumn(
         "hub", F.explode(F.array("low", "high"))).where(F.col("hub.node") != F.col("node"))
     shared = met.groupBy("node", "n", "rest", "hub").agg(F.count("*").alias("shared"))
-    # a hub is not the end of all lists it is in, so half the matches are enough here
-    return (shared.where(_enough(2 * F.col("shared"), F.col("n"), F.col("hub.n"), F.col("rest"),
-                                 F.col("hub.rest"), percent))
+    # only who shares half its prefix with a hub of like size is worth a family
+    return (shared.where((2 * F.col("shared") >= F.col("n") - F.col("rest"))
+                         & _like_size(F.col("n"), F.col("hub.n"), percent))
             .groupBy("node").agg(F.max_by("hub.node", F.struct("shared", "hub.node")).alias("hub"))
             .select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
@@ -258,10 +272,9 @@ def pairs_between(postings: DataFrame, families: DataFrame, percent: int) -> Dat
         F.col("low") != F.col("high")).select("token")
     left = materialize(placed.join(mixed, "token"), "postings")
     right = left.select("token", *[F.col(c).alias(f"_{c}") for c in ("node", "n", "rest", "family")])
-    smaller, larger = F.least("n", "_n"), F.greatest("n", "_n")
     return (left.join(right, "token")
             .where((F.col("node") > F.col("_node")) & (F.col("family") != F.col("_family"))
-                   & (100 * smaller >= percent * larger))
+                   & _like_size(F.col("n"), F.col("_n"), percent))
             .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"), "n", "_n", "rest",
                      "_rest").agg(F.count("*").alias("shared"))
             .where(_enough(F.col("shared"), F.col("n"), F.col("_n"), F.col("rest"),
@@ -289,15 +302,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     percent = round(100 * similarity)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = materialize(document_sets(docs, size), "sets")
+    sets, counts = document_sets(docs, size)
     firsts = sets.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("first_doc"))
-    counts = shingle_counts(docs, size)
-
-    per_list = F.count("*").over(Window.partitionBy("token"))
-    postings = materialize(
-        prefix_postings(docs, counts, size, percent).dropDuplicates(["token", "node"])
-        .withColumn("listed", per_list).where(F.col("listed") > 1).drop("listed"), "postings")
+    postings = shared_postings(prefix_postings(docs, counts, size, percent), sets)
     families = connect(materialize(hub_pairs(postings, percent), "hubs"), roots=True).select(
         "node", F.col("component").alias("family"))
     near = family_links(read_sets(docs, families.select("node"), firsts, size), families, percent)

@@ -20,30 +20,50 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each run of bytes other than blank and 0x09 to 0x0D."""
-    inside = np.zeros(len(raw) + 2, dtype=np.int8)
-    inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
-    edge = np.diff(inside)
-    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+# Bytes hashed at once; longer texts are cut between words.
+_BLOCK = 1 << 18
+_UP = _powers(int(_MULTIPLIER), _BLOCK)
+_DOWN = _powers(pow(int(_MULTIPLIER), -1, 1 << 64), _BLOCK)
+
+
+def _block_hashes(raw: bytes) -> np.ndarray:
+    """Hash of each word: its byte values times rising powers, from differences of running sums."""
+    codes = np.frombuffer(raw, dtype=np.uint8)
+    inside = np.zeros(len(codes) + 2, dtype=np.int8)
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    edge = np.flatnonzero(inside[1:] != inside[:-1])
+    start, end = edge[::2], edge[1::2]
+    if len(codes) <= _BLOCK:
+        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[codes] * _UP[:len(codes)], out=sums[1:])
+        return mix((sums[end] - sums[start]) * _DOWN[start])
+    # a single word longer than a block
+    return mix(np.array([(_BYTE_VALUES[codes[a:b]] * _powers(int(_MULTIPLIER), b - a)).sum(
+        dtype=np.uint64) for a, b in zip(start, end)], dtype=np.uint64))
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each white-space separated word, A-Z taken as a-z."""
-    raw = np.frombuffer(text.encode("utf-8", "replace").translate(LOWER), dtype=np.uint8)
-    if not len(raw):
-        return np.empty(0, dtype=np.uint64)
-    start, end = word_spans(raw)
-    if not len(start):
-        return np.empty(0, dtype=np.uint64)
-    powers = np.full(int((end - start).max()), _MULTIPLIER, dtype=np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    inside = np.repeat(start, end - start)
-    at = np.arange(len(inside)) - np.repeat(np.cumsum(end - start) - (end - start), end - start)
-    sums = np.add.reduceat(_BYTE_VALUES[raw[inside + at]] * powers[at],
-                           np.cumsum(end - start) - (end - start))
-    return mix(sums)
+    raw = text.encode("utf-8", "replace").translate(LOWER)
+    if len(raw) <= _BLOCK:
+        return _block_hashes(raw)
+    parts, at = [], 0
+    while at < len(raw):
+        cut = len(raw)
+        if cut - at > _BLOCK:
+            cut = max(raw.rfind(c, at, at + _BLOCK) for c in b" \t\n\v\f\r") + 1
+            if cut <= at:
+                ends = [k for c in b" \t\n\v\f\r" if (k := raw.find(c, at)) >= 0]
+                cut = min(ends) + 1 if ends else len(raw)
+        parts.append(_block_hashes(raw[at:cut]))
+        at = cut
+    return np.concatenate(parts)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -56,4 +76,5 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * _MULTIPLIER + words[i:i + n]
         total ^= total >> np.uint64(29)
-    return np.unique(mix(total))
+    found = np.sort(mix(total))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
