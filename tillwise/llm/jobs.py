@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, extraction, language, packing, secrets, shingle_join, vectors, warc
+from tillwise.llm import (decontamination, extraction, language, line_templates, packing, secrets,
+                          shingle_join, vectors, warc)
 from tillwise.session import checkpoint_root, materialize
 from tillwise.sources.tables import table_path
 
@@ -115,3 +116,9 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by the Jaccard similarity of their word shingles."""
     docs = corpus_table(spark, tables_dir, "documents")
     return shingle_join.near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its recurring line templates, and the number of lines dropped."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_templates(docs, dropped="lines_dropped")

@@ -63,6 +63,15 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def lead_length(n: int, matches: int, percent: int) -> int:
+    """Prefix length that is enough against sets of the same size or larger.
+
+    Those share more with the set, so the commonest shingles of its prefix are
+    not needed to find them.
+    """
+    return n - least_overlap(n, 200 * percent // (100 + percent)) + matches
+
+
 def choose_prefix(frequency: np.ndarray, percent: int) -> tuple[int, int]:
     """Prefix length and required matches for a set with these frequencies, rarest first."""
     n = len(frequency)
@@ -135,9 +144,9 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
                     continue
                 frequency = shared.value[_counter(tokens)]
                 order = np.lexsort((tokens, frequency))
-                length, _ = choose_prefix(frequency[order], percent)
+                length, matches = choose_prefix(frequency[order], percent)
                 parts.append((tokens[order[:length]].view(np.int64), set_id(tokens),
-                              len(tokens) - length))
+                              len(tokens) - length, lead_length(len(tokens), matches, percent)))
                 held += length
                 if held > 200_000:
                     yield _posting_rows(parts)
@@ -145,14 +154,16 @@ def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int
             if parts:
                 yield _posting_rows(parts)
 
-    return docs.select("text").mapInPandas(postings, "token long, node long, rest int")
+    return docs.select("text").mapInPandas(postings, "token long, node long, rest int, lead boolean")
 
 
 def _posting_rows(parts: list[tuple]) -> pd.DataFrame:
     sizes = [len(p[0]) for p in parts]
     return pd.DataFrame({"token": np.concatenate([p[0] for p in parts]),
                          "node": np.repeat(np.array([p[1] for p in parts]), sizes),
-                         "rest": np.repeat(np.array([p[2] for p in parts]), sizes)})
+                         "rest": np.repeat(np.array([p[2] for p in parts]), sizes),
+                         "lead": np.concatenate([np.arange(n) < p[3]
+                                                 for n, p in zip(sizes, parts)])})
 
 
 def shared_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,8 +219,8 @@ def hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
     met = postings.join(ends, "token").withColumn(
         "hub", F.explode(F.array("low", "high"))).where(F.col("hub.node") != F.col("node"))
     shared = met.groupBy("node", "n", "rest", "hub").agg(F.count("*").alias("shared"))
-    # only who shares half its prefix with a hub of like size is worth a family
-    return (shared.where((2 * F.col("shared") >= F.col("n") - F.col("rest"))
+    # sharing a passage is no reason for a family, sharing a third of the prefix is
+    return (shared.where((3 * F.col("shared") >= F.col("n") - F.col("rest"))
                          & _like_size(F.col("n"), F.col("hub.n"), percent))
             .groupBy("node").agg(F.max_by("hub.node", F.struct("shared", "hub.node")).alias("hub"))
             .select(F.col("node").alias("a"), F.col("hub").alias("b")))
@@ -272,13 +283,17 @@ def pairs_between(postings: DataFrame, families: DataFrame, percent: int) -> Dat
         F.col("low") != F.col("high")).select("token")
     left = materialize(placed.join(mixed, "token"), "postings")
     right = left.select("token", *[F.col(c).alias(f"_{c}") for c in ("node", "n", "rest", "family")])
-    return (left.join(right, "token")
-            .where((F.col("node") > F.col("_node")) & (F.col("family") != F.col("_family"))
-                   & _like_size(F.col("n"), F.col("_n"), percent))
-            .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"), "n", "_n", "rest",
-                     "_rest").agg(F.count("*").alias("shared"))
-            .where(_enough(F.col("shared"), F.col("n"), F.col("_n"), F.col("rest"),
-                           F.col("_rest"), percent)).select("a", "b"))
+    # the smaller set of a pair is found by the lead of its prefix
+    pair = (left.where("lead").join(right, "token")
+            .where((F.struct("n", "node") < F.struct("_n", "_node"))
+                   & (F.col("family") != F.col("_family"))
+                   & _like_size(F.col("n"), F.col("_n"), percent)))
+    counted = pair.groupBy(F.col("node").alias("a"), F.col("_node").alias("b"), "n", "_n", "rest",
+                           "_rest").agg(F.count("*").alias("shared"))
+    matches = F.ceil(percent * F.col("n") / 100) - F.col("rest")
+    behind = F.ceil(200 * percent // (100 + percent) * F.col("n") / 100) - matches
+    return counted.where(_enough(F.col("shared"), F.col("n"), F.col("_n"), behind, F.col("_rest"),
+                                 percent)).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
