@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import (decontamination, extraction, language, line_templates, packing, secrets,
-                          shingle_join, vectors, warc)
+from tillwise.llm import (attention_lm, decontamination, extraction, language, line_templates,
+                          packing, secrets, shingle_join, vectors, warc)
 from tillwise.session import checkpoint_root, materialize
 from tillwise.sources.tables import table_path
 
@@ -122,3 +123,10 @@ def documents_without_templates(spark: SparkSession, tables_dir: str) -> DataFra
     """Every document without its recurring line templates, and the number of lines dropped."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_templates.drop_templates(docs, dropped="lines_dropped")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of all documents, a seventh of them held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    return attention_lm.score_texts(docs, Path(vocabulary_file()).read_text("utf-8"), held_out)

@@ -219,8 +219,8 @@ def hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
     met = postings.join(ends, "token").withColumn(
         "hub", F.explode(F.array("low", "high"))).where(F.col("hub.node") != F.col("node"))
     shared = met.groupBy("node", "n", "rest", "hub").agg(F.count("*").alias("shared"))
-    # sharing a passage is no reason for a family, sharing a third of the prefix is
-    return (shared.where((3 * F.col("shared") >= F.col("n") - F.col("rest"))
+    # sharing a passage is no reason for a family, sharing a quarter of the prefix is
+    return (shared.where((4 * F.col("shared") >= F.col("n") - F.col("rest"))
                          & _like_size(F.col("n"), F.col("hub.n"), percent))
             .groupBy("node").agg(F.max_by("hub.node", F.struct("shared", "hub.node")).alias("hub"))
             .select(F.col("node").alias("a"), F.col("hub").alias("b")))
