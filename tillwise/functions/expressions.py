@@ -31,7 +31,7 @@ def parse_invoice_ts(col: Column | str) -> Column:
     impossible date (30 February) into null instead of failing the job, and
     no time zone is involved.
     """
-    s = F.trim(F.col(col) if isinstance(col, str) else col)
+    s = F.trim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\x0B\f\r"))
     iso = F.try_make_timestamp_ntz(_int_at(s, 1, 4), _int_at(s, 6, 2), _int_at(s, 9, 2),
                                    _int_at(s, 12, 2), _int_at(s, 15, 2), _int_at(s, 18, 2))
     us = F.try_make_timestamp_ntz(_int_at(s, 7, 4), _int_at(s, 1, 2), _int_at(s, 4, 2),
@@ -47,7 +47,7 @@ def parse_customer_ref(col: Column | str) -> Column:
     ASCII digits, optionally followed by a point and zeros. Numbers that do
     not fit a long become null.
     """
-    s = F.trim(F.col(col) if isinstance(col, str) else col)
+    s = F.trim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\x0B\f\r"))
     digits = F.substring_index(s, ".", 1)
     return F.when(s.rlike(r"^[0-9]+(\.0+)?$"), digits.try_cast("bigint"))
 

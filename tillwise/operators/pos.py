@@ -21,6 +21,7 @@ WALK_IN_CUSTOMER = 1
 LOW_STOCK_BELOW = 5
 
 _ITEMS_EXACT = "struct<items: array<struct<product_id: bigint, quantity: bigint, price: decimal(38,10)>>>"
+_STRICT = {"allowSingleQuotes": "false"}
 _ITEMS_NUMBER = "struct<items: array<struct<price: double>>>"
 
 
@@ -33,12 +34,18 @@ def parse_checkouts(checkouts: DataFrame) -> DataFrame:
     is a JSON object whose ``items`` is an array of objects, each with an
     integer ``product_id`` and ``quantity`` and a finite numeric ``price``
     (a quoted number is not numeric). Prices are read exactly from the JSON
-    text.
+    text. The parser ignores what follows an object, so the payload must also
+    parse as the only element of an array and as a field of an object.
     """
     once = checkouts.dropDuplicates(["checkout_id"])
-    exact = F.from_json("payload", _ITEMS_EXACT)["items"]
-    number = F.from_json("payload", _ITEMS_NUMBER)["items"]
-    parsed = once.withColumns({"_items": exact, "_num": number})
+    exact = F.from_json("payload", _ITEMS_EXACT, _STRICT)["items"]
+    number = F.from_json("payload", _ITEMS_NUMBER, _STRICT)["items"]
+    element = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")),
+                          "array<struct<items: string>>", _STRICT)
+    inner = F.from_json(F.concat(F.lit('{"v":'), "payload", F.lit("}")),
+                        "struct<v: struct<items: string>>", _STRICT)["v"]["items"]
+    whole = (F.size(element) == 1) & element[0]["items"].isNotNull() & inner.isNotNull()
+    parsed = once.withColumns({"_items": exact, "_num": number, "_whole": whole})
     item_ok = F.forall(
         F.arrays_zip(F.col("_items").alias("i"), F.col("_num").alias("n")),
         lambda z: (z["i"].isNotNull() & z["i"]["product_id"].isNotNull()
@@ -46,7 +53,8 @@ def parse_checkouts(checkouts: DataFrame) -> DataFrame:
                    & z["n"]["price"].isNotNull() & ~F.isnan(z["n"]["price"])
                    & (F.abs(z["n"]["price"]) != F.lit(float("inf")))
                    & F.try_multiply(z["i"]["price"], z["i"]["quantity"]).try_cast(MONEY).isNotNull()))
-    valid = F.col("_items").isNotNull() & F.coalesce(item_ok, F.lit(False))
+    valid = (F.col("_items").isNotNull() & F.coalesce(item_ok, F.lit(False))
+             & F.coalesce("_whole", F.lit(False)))
     return parsed.select("checkout_id", "created_at", "payload", valid.alias("valid"),
                          F.col("_items").alias("items"))
 
