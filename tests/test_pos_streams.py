@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import pos
 from tillwise.schemas import CART_EVENTS, CHECKOUTS, PRODUCTS, PURCHASES, SCANS, STOCK_UPDATES
+from tillwise.sources.tables import list_subfolders
 from tillwise.streaming.store_stream import StoreStream, checkout_envelope, setting_envelope
 
 D = dt.datetime
@@ -169,7 +170,7 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, scratch):
     got_rev = {r["day"]: (r["revenue"], r["lines"]) for r in keeper.revenue().collect()}
     assert got_rev == want_rev
     assert sorted(keeper.stock().collect()) == sorted(pos.stock_ledger(prods, updates, want).collect())
-    assert len(keeper._versions()) >= 2
+    assert len(list_subfolders(spark, scratch + "/out/settings")) >= 2
 
 
 def test_process_checkouts_is_idempotent(spark, scratch):
@@ -208,4 +209,34 @@ def test_late_settings_land_by_event_time(spark, scratch):
     keeper.start(events).awaitTermination()
     stock = {r["product_id"]: (r["stock"], r["alert"]) for r in keeper.stock().collect()}
     assert stock[1] == (3, True) and stock[3] == (0, True)
-    assert len(keeper._versions()) >= 2
+    assert len(list_subfolders(spark, scratch + "/out/settings")) >= 2
+
+
+def test_stream_counts_late_requests_once_and_survives_retries(spark, scratch):
+    body = '{"items": [{"product_id": 1, "quantity": 2, "price": 1.5}]}'
+    days = [D(2026, 3, 1), D(2026, 3, 20), D(2026, 1, 5), D(2026, 3, 21), D(2026, 2, 1)]
+    carts = [(i, day, body) for i, day in enumerate(days)]
+    files = [[c] for c in carts] + [[carts[0], carts[2]]]     # the last file holds late copies
+    # a setting far ahead of all others must not shut out later ones
+    settings = [[(1, D(2030, 1, 1), 3, 7)], [(2, D(2026, 2, 15), 1, 50)], [(3, D(2026, 1, 1), 1, 9)]]
+    prods = catalogue(spark)
+    keeper = StoreStream(spark, prods, scratch + "/out", track_stock=True)
+    for i, rows in enumerate(files):
+        events = checkout_envelope(spark.createDataFrame(rows, CHECKOUTS))
+        if i < len(settings):
+            events = events.unionByName(setting_envelope(
+                spark.createDataFrame(settings[i], STOCK_UPDATES)))
+        keeper.process(events, i)
+        if i in (1, 4):
+            StoreStream(spark, prods, scratch + "/out", track_stock=True).process(events, i)
+        if i == 3:
+            keeper.compact_stock()
+    want = pos.accepted_lines(spark.createDataFrame(carts, CHECKOUTS), prods)
+    assert want.count() == 5
+    assert sorted(keeper.sales().select(want.columns).collect()) == sorted(want.collect())
+    assert {r["day"]: (r["revenue"], r["lines"]) for r in keeper.revenue().collect()} == {
+        d.date(): (3.0, 1) for d in days}
+    # 50 set on 15 February, less the three carts after it
+    assert {r["product_id"]: r["stock"] for r in keeper.stock().collect()} == {1: 44, 2: 0, 3: 7}
+    keeper.compact_stock()
+    assert {r["product_id"]: r["stock"] for r in keeper.stock().collect()} == {1: 44, 2: 0, 3: 7}

@@ -1,45 +1,40 @@
 """Checkout and stock-setting streams kept as exact, restartable tables.
 
-Checkout requests (and optionally stock settings) are read as streams. Event
-times get a watermark and redelivered requests are dropped with
-``dropDuplicatesWithinWatermark``, whose state is bounded by the watermark
-delay. Each micro-batch then runs the same validation and acceptance as the
-batch jobs inside ``foreachBatch`` and writes its results to folders named by
-the batch id, overwriting them, so a retried batch never writes a row twice
-and a restarted query resumes from its checkpoint without loss.
-
-Stock is kept as a versioned state table: version N (written by batch N)
-holds each product's latest setting by event time and the units sold per
-sale time after it, computed from version N - 1 and batch N. Late settings
-and late sales therefore land where their event times put them. Requests
-arriving later than the watermark delay behind the newest one seen are
-dropped by the stream; the raw checkouts stay available for batch replay.
+Checkout requests (and optionally stock settings) are read as streams and
+handled in ``foreachBatch`` with the same validation and acceptance as the
+batch jobs. However late a request arrives, it counts. Copies of a request
+share its id and its time: copies within a micro-batch collapse, and requests
+recorded by an earlier batch are dropped by looking up the ids kept for the
+days in the batch. Results go to folders named by the batch id, which a
+retried batch overwrites, so no row is written twice or lost.
+
+Each batch appends its sales and stock settings, so its cost does not grow
+with history. Stock is worked out when it is read, by the time of each event;
+``compact_stock`` folds the finished batches into a snapshot for faster reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.expressions import epoch_micros
 from tillwise.operators import pos
 from tillwise.schemas import CHECKOUTS, STOCK_UPDATES
 from tillwise.sources.tables import list_subfolders, path_exists
 
-ENVELOPE = ["kind", "key", "_event", "checkout_id", "created_at", "payload", "update_id", "ts",
-            "product_id", "quantity"]
+# Size of the files that one micro-batch reads from each table.
+BATCH_BYTES = 1 << 30
 
 
-def _event_time(col: str):
-    # a naive wall-clock time as an instant, without consulting the session zone
-    return F.timestamp_micros(epoch_micros(col))
+def _day(time: str) -> Column:
+    return F.coalesce(F.to_date(time).cast("string"), F.lit("unknown"))
 
 
 def checkout_envelope(checkouts: DataFrame) -> DataFrame:
     return checkouts.select(
         F.lit("checkout").alias("kind"), F.col("checkout_id").alias("key"),
-        _event_time("created_at").alias("_event"), "checkout_id", "created_at", "payload",
+        _day("created_at").alias("day"), "checkout_id", "created_at", "payload",
         F.lit(None).cast("long").alias("update_id"), F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("long").alias("quantity"))
 
@@ -47,16 +42,17 @@ def checkout_envelope(checkouts: DataFrame) -> DataFrame:
 def setting_envelope(updates: DataFrame) -> DataFrame:
     return updates.select(
         F.lit("setting").alias("kind"), F.col("update_id").alias("key"),
-        _event_time("ts").alias("_event"), F.lit(None).cast("long").alias("checkout_id"),
+        _day("ts").alias("day"), F.lit(None).cast("long").alias("checkout_id"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("string").alias("payload"),
         "update_id", "ts", "product_id", "quantity")
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1):
-    """Stream a table's Parquet files in order, ``files_per_batch`` per micro-batch."""
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Stream a table's Parquet files in order, about ``bytes_per_batch`` per micro-batch."""
     schema = {"checkouts": CHECKOUTS, "stock_updates": STOCK_UPDATES}[name]
     folder = tables_dir.rstrip("/")
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .option("basePath", folder).parquet(f"{folder}/{name}.parque[t]"))
 
 
@@ -76,9 +72,27 @@ class StoreStream:
     def _part(self, table: str, batch_id: int) -> str:
         return f"{self.out}/{table}/batch_id={batch_id}"
 
+    def _unrecorded(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Requests of the batch, once each, that no earlier batch has recorded."""
+        once = batch.dropDuplicates(["kind", "key"])
+        kept = set(list_subfolders(self.spark, f"{self.out}/recorded"))
+        days = [f"day={r['day']}" for r in batch.select("day").distinct().collect()]
+        folders = [f"{self.out}/recorded/{d}" for d in days if d in kept]
+        if not folders:
+            return once
+        earlier = (self.spark.read.schema("kind string, key long, day string, batch_id long")
+                   .option("basePath", f"{self.out}/recorded").parquet(*folders)
+                   .where(F.col("batch_id") < batch_id).alias("earlier"))
+        return once.join(earlier, (once["kind"] == F.col("earlier.kind"))
+                         & once["key"].eqNullSafe(F.col("earlier.key")), "left_anti")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = self._unrecorded(batch, batch_id).persist()
         try:
+            (batch.select("kind", "key", "day", F.lit(batch_id).alias("batch_id"))
+             .hint("rebalance", "day").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
+             .parquet(f"{self.out}/recorded"))
             checkouts = batch.filter(F.col("kind") == "checkout").select(
                 "checkout_id", "created_at", "payload")
             parsed = pos.parse_checkouts(checkouts)
@@ -97,53 +111,18 @@ class StoreStream:
              .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
              .write.mode("overwrite").parquet(self._part("revenue", batch_id)))
             if self.track_stock:
-                settings = batch.filter(F.col("kind") == "setting").select(
-                    "update_id", "ts", "product_id", "quantity")
-                self._advance_stock(settings, accepted, batch_id)
+                # written last: it marks the batch as complete for readers of the stock
+                batch.filter(F.col("kind") == "setting").select(
+                    "update_id", "ts", "product_id", "quantity").write.mode(
+                    "overwrite").parquet(self._part("settings", batch_id))
             accepted.unpersist()
         finally:
             batch.unpersist()
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_subfolders(self.spark, f"{self.out}/state"):
-            if name.startswith("v=") and path_exists(
-                    self.spark, f"{self.out}/state/{name}/pending/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _advance_stock(self, settings: DataFrame, accepted: DataFrame, batch_id: int) -> None:
-        known = settings.join(self.products.select("product_id"), "product_id", "left_semi")
-        batch_latest = known.groupBy("product_id").agg(F.max_by(
-            F.struct(F.col("ts").alias("set_ts"), F.col("update_id").alias("set_id"),
-                     F.col("quantity").alias("set_qty")),
-            F.struct("ts", "update_id")).alias("s")).select("product_id", "s.*")
-        sold = accepted.groupBy("product_id", "ts").agg(F.sum("quantity").alias("qty"))
-        earlier = [v for v in self._versions() if v < batch_id]
-        if earlier:
-            prev = f"{self.out}/state/v={earlier[-1]}"
-            prev_settings = self.spark.read.parquet(f"{prev}/settings")
-            prev_pending = self.spark.read.parquet(f"{prev}/pending")
-            batch_latest = batch_latest.unionByName(prev_settings)
-            sold = sold.unionByName(prev_pending)
-        latest = batch_latest.groupBy("product_id").agg(F.max_by(
-            F.struct("set_ts", "set_id", "set_qty"), F.struct("set_ts", "set_id")).alias("s")
-        ).select("product_id", "s.*")
-        pending = (sold.groupBy("product_id", "ts").agg(F.sum("qty").alias("qty"))
-                   .join(latest.select("product_id", "set_ts"), "product_id", "left")
-                   .filter(F.col("set_ts").isNull() | (F.col("ts") > F.col("set_ts")))
-                   .select("product_id", "ts", "qty"))
-        target = f"{self.out}/state/v={batch_id}"
-        latest.write.mode("overwrite").parquet(f"{target}/settings")
-        pending.write.mode("overwrite").parquet(f"{target}/pending")
-
     # -- running ----------------------------------------------------------------------
 
-    def start(self, events: DataFrame, watermark: str = "7 days",
-              available_now: bool = True) -> StreamingQuery:
-        deduped = events.withWatermark("_event", watermark).dropDuplicatesWithinWatermark(
-            ["kind", "key"])
-        writer = (deduped.writeStream.foreachBatch(self.process)
+    def start(self, events: DataFrame, available_now: bool = True) -> StreamingQuery:
+        writer = (events.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", f"{self.out}/_checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
@@ -173,21 +152,48 @@ class StoreStream:
         return parts.groupBy("day").agg(F.sum("revenue").cast("double").alias("revenue"),
                                         F.sum("lines").cast("long").alias("lines"))
 
+    def _newest(self, table: str, key: str, marker: str = "_SUCCESS") -> int:
+        """Largest number among the completely written ``key=number`` folders, or -1."""
+        numbers = sorted((int(n.split("=")[1]) for n in list_subfolders(
+            self.spark, f"{self.out}/{table}") if n.startswith(f"{key}=")), reverse=True)
+        return next((n for n in numbers if path_exists(
+            self.spark, f"{self.out}/{table}/{key}={n}/{marker}")), -1)
+
+    def _stock_changes(self, last: int) -> tuple[DataFrame, DataFrame]:
+        """Settings and sales up to batch ``last``: the newest snapshot and later batches."""
+        through = self._newest("snapshots", "through", "sales/_SUCCESS")
+        found = []
+        for table, columns in (("settings", ["update_id", "ts", "product_id", "quantity"]),
+                               ("sales", ["product_id", "ts", "quantity"])):
+            rows = self.spark.read.parquet(f"{self.out}/{table}").where(
+                F.col("batch_id").between(through + 1, last)).select(*columns)
+            if through >= 0:
+                rows = rows.unionByName(self.spark.read.parquet(
+                    f"{self.out}/snapshots/through={through}/{table}"))
+            found.append(rows)
+        return found[0], found[1]
+
+    def compact_stock(self) -> None:
+        """Fold all complete batches into a snapshot that later reads of the stock start from."""
+        last = self._newest("settings", "batch_id")
+        if last <= self._newest("snapshots", "through", "sales/_SUCCESS"):
+            return
+        settings, sales = self._stock_changes(last)
+        latest = settings.groupBy("product_id").agg(F.max_by(
+            F.struct("update_id", "ts", "quantity"), F.struct("ts", "update_id")).alias("s")
+        ).select("s.update_id", "s.ts", "product_id", "s.quantity")
+        after = (sales.groupBy("product_id", "ts").agg(F.sum("quantity").alias("quantity"))
+                 .join(latest.select("product_id", F.col("ts").alias("set_ts")), "product_id", "left")
+                 .where(F.col("set_ts").isNull() | (F.col("ts") > F.col("set_ts")))
+                 .select("product_id", "ts", "quantity"))
+        target = f"{self.out}/snapshots/through={last}"
+        latest.write.mode("overwrite").parquet(f"{target}/settings")
+        after.write.mode("overwrite").parquet(f"{target}/sales")
+
     def stock(self, threshold: int = pos.LOW_STOCK_BELOW) -> DataFrame:
-        """Current stock and alert per product from the newest state version."""
-        versions = self._versions()
-        rows = self.products
-        if versions:
-            v = f"{self.out}/state/v={versions[-1]}"
-            latest = self.spark.read.parquet(f"{v}/settings")
-            sold = self.spark.read.parquet(f"{v}/pending").groupBy("product_id").agg(
-                F.sum("qty").alias("_sold"))
-            rows = rows.join(latest, "product_id", "left").join(sold, "product_id", "left")
-        else:
-            rows = rows.withColumns({"set_ts": F.lit(None).cast("timestamp_ntz"),
-                                     "set_qty": F.lit(None).cast("long"),
-                                     "_sold": F.lit(None).cast("long")})
-        base = F.when(F.col("set_ts").isNotNull(), F.col("set_qty")).otherwise(
-            F.coalesce(F.col("stock"), F.lit(0)))
-        stock = (base - F.coalesce(F.col("_sold"), F.lit(0))).cast("long")
-        return rows.select("product_id", stock.alias("stock"), (stock < threshold).alias("alert"))
+        """Current stock and alert per product after all complete batches."""
+        last = self._newest("settings", "batch_id")
+        if last < 0:
+            none = self.spark.createDataFrame([], STOCK_UPDATES)
+            return pos.stock_ledger(self.products, none, none, threshold)
+        return pos.stock_ledger(self.products, *self._stock_changes(last), threshold)
