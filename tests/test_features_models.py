@@ -13,6 +13,7 @@ from tillwise.operators import features as feat
 from tillwise.operators import forecasting as fc
 from tillwise.operators import segmentation as seg
 from tillwise.plans.bundle import BundleStore, load_forecaster, load_segmentation, save_forecaster, save_segmentation
+from tillwise.plans.forecasting import verify_models
 from tillwise.schemas import PRODUCTS, PURCHASES
 
 D = dt.datetime
@@ -195,6 +196,20 @@ def test_forecaster_beats_mean_and_reloads(spark, scratch):
     b = sorted(r["prediction"] for r in fc.predict(model2, test).select("prediction").collect())
     assert a == b
     assert sorted(codes.collect()) == sorted(codes2.collect())
+
+    segments = (seg.Scaler([1.0] * 3, [2.0] * 3),
+                seg.Clustering([[0.0] * 3, [1.0] * 3], mean_monetary=[1.0, 2.0]))
+    version = store.publish(segmentation=save_segmentation(store, *segments))
+
+    def verified():
+        rows = verify_models(store, version, segments, (codes, model), test).collect()
+        return {r["component"]: r["verified"] for r in rows}
+
+    assert all(verified().values()) and len(verified()) == 5
+    # category codes damaged on purpose
+    part = store.manifest(version)["forecast"]["path"]
+    codes.withColumn("code", F.col("code") + 1).write.mode("overwrite").parquet(f"{part}/encoder")
+    assert [c for c, ok in verified().items() if not ok] == ["encoder"]
     demand = fc.forecast_demand(prods.unionByName(spark.createDataFrame([(99, "New", None, 1.0, 0)], PRODUCTS)),
                                 feat.serving_features(sales, prods, codes), model)
     got = {r["product_id"]: r for r in demand.collect()}

@@ -31,6 +31,23 @@ def test_csv_round_trip(spark, scratch):
         read_csv_table(spark, scratch + "/missing", PRODUCTS)
 
 
+def test_csv_texts_that_look_like_nulls(spark, scratch):
+    names = ["\\N", "\\\\N", "\\", None, "", "a\\N"]
+    df = spark.createDataFrame([(i, n, None, 1.0, 1) for i, n in enumerate(names)], PRODUCTS)
+    write_csv_table(df, scratch + "/p")
+    got = {r["product_id"]: r["name"] for r in read_csv_table(spark, scratch + "/p", PRODUCTS).collect()}
+    assert [got[i] for i in range(len(names))] == names
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    df = tricky_products(spark)
+    write_csv_table(df, scratch + "/p", df.columns[::-1])
+    assert sorted(read_csv_table(spark, scratch + "/p", PRODUCTS).collect()) == sorted(df.collect())
+    write_csv_table(df.drop("stock"), scratch + "/short")
+    with pytest.raises(ValueError, match="stock"):
+        read_csv_table(spark, scratch + "/short", PRODUCTS)
+
+
 def test_export_skips_empty_sales(spark, scratch):
     p = tricky_products(spark)
     # a made-up customer account
@@ -115,3 +132,15 @@ def test_invoice_csv_export(spark, scratch):
     assert sorted(r["transaction_id"] for r in tx.collect()) == [1, 2]
     assert spark.read.parquet(scratch + "/etl/quarantine").count() == 1
     assert set(CSV_COLUMNS.values()) >= {"stock_code", "customer_ref"}
+
+
+def test_invoice_csv_with_reordered_columns_and_line_breaks(spark, scratch):
+    # a made-up export
+    text = ('Quantity,Invoice,StockCode,Description,InvoiceDate,Price,Customer ID,Country\n'
+            '6,77,85123A,"MUG\nRED",2024-01-03 09:00:00,2.0,17850,France\n'
+            '1,78,10,TAG,2024-01-03 10:00:00,0.5,17850,France\n')
+    with open(scratch + "/inv.csv", "w") as f:
+        f.write(text)
+    rows = read_invoices(spark, scratch + "/inv.csv", fmt="csv").orderBy("source_order").collect()
+    assert [(r["invoice_no"], r["quantity"], r["description"]) for r in rows] == [
+        ("77", 6, "MUG\nRED"), ("78", 1, "TAG")]

@@ -7,16 +7,21 @@ version (training one first when the store has none).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import features as feat
 from tillwise.operators import forecasting as fc
-from tillwise.plans.bundle import BundleStore, load_forecaster, save_forecaster
+from tillwise.plans.bundle import (BundleStore, load_forecaster, load_segmentation,
+                                   save_forecaster, save_segmentation)
 from tillwise.plans.segmentation import bundle_store, live_segmentation
 from tillwise.session import scratch_tables
 from tillwise.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 # Settings of the offline model and of the smaller model refitted on demand.
 TRAIN_SETTINGS = {"trees": 100, "depth": 5, "learning_rate": 0.1, "seed": 42}
 RETRAIN_SETTINGS = {"trees": 50, "depth": 3, "learning_rate": 0.1, "seed": 42}
@@ -109,7 +114,7 @@ def _retrain(spark, purchases, products, store):
             store.publish(forecast=entry)
             status = "retrained"
         except Exception:  # the live bundle stays in place on any failure
-            status = "kept"
+            LOG.exception("refitting the forecaster failed; the live model stays")
     rows.unpersist()
     return spark.createDataFrame([(status, n)], "status string, train_rows long")
 
@@ -158,29 +163,40 @@ def reorder_report_with_history(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def save_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save both model parts as one bundle version and check the reload.
+    """Save the live models as one new bundle version and check what was saved.
 
-    One row per component with the live version, its part folder and whether
-    the reloaded component reproduces the saved one (centres and scaler
+    One row per component with the new version, its part folder and whether
+    the component read back equals the one in memory (centres and scaler
     equal; regressor predictions on the training rows equal).
     """
     store = bundle_store(spark, tables_dir)
-    scaler, clustering = live_segmentation(spark, tables_dir)
-    codes, model = live_forecaster(spark, tables_dir)
-    version, manifest = store.live()
-    s2, c2 = live_segmentation(spark, tables_dir)
-    codes2, model2 = load_forecaster(spark, manifest["forecast"])
+    segments, forecaster = live_segmentation(spark, tables_dir), live_forecaster(spark, tables_dir)
+    _, live = store.live()
+    version = store.publish(
+        segmentation=save_segmentation(store, *segments, live["segmentation"].get("silhouette")),
+        forecast=live["forecast"] | save_forecaster(store, *forecaster))
     rows, _ = feat.training_set(*_pp(spark, tables_dir))
-    a = fc.predict(model, rows).select("product_id", "ts", F.col("prediction").alias("p1"))
-    b = fc.predict(model2, rows).select("product_id", "ts", F.col("prediction").alias("p2"))
-    same_pred = a.join(b, ["product_id", "ts"]).filter(F.col("p1") != F.col("p2")).isEmpty()
+    return verify_models(store, version, segments, forecaster, rows)
+
+
+def verify_models(store: BundleStore, version: str, segments, forecaster,
+                  rows: DataFrame) -> DataFrame:
+    """Whether each saved component of ``version`` equals the given one, compared on ``rows``."""
+    manifest = store.manifest(version)
+    (scaler, clustering), (codes, model) = segments, forecaster
+    scaler2, clustering2 = load_segmentation(store.spark, manifest["segmentation"])
+    codes2, model2 = load_forecaster(store.spark, manifest["forecast"])
+    both = fc.predict(model2, fc.predict(model, rows).withColumnRenamed("prediction", "_given")
+                      .select(*rows.columns, "_given"))
+    same_pred = both.where(~F.col("prediction").eqNullSafe(F.col("_given"))).isEmpty()
     same_codes = codes.exceptAll(codes2).isEmpty() and codes2.exceptAll(codes).isEmpty()
+    segment_part, forecast_part = manifest["segmentation"]["path"], manifest["forecast"]["path"]
     checks = [
-        ("scaler", manifest["segmentation"]["path"], s2.means == scaler.means and s2.sds == scaler.sds),
-        ("centres", manifest["segmentation"]["path"], c2.centres == clustering.centres),
-        ("vip_cluster", manifest["segmentation"]["path"], c2.vip == clustering.vip),
-        ("encoder", manifest["forecast"]["path"], same_codes),
-        ("regressor", manifest["forecast"]["path"], same_pred),
+        ("scaler", segment_part, scaler2.means == scaler.means and scaler2.sds == scaler.sds),
+        ("centres", segment_part, clustering2.centres == clustering.centres),
+        ("vip_cluster", segment_part, clustering2.vip == clustering.vip),
+        ("encoder", forecast_part, same_codes),
+        ("regressor", forecast_part, same_pred),
     ]
-    return spark.createDataFrame([(c, version, p, ok) for c, p, ok in checks],
-                                 "component string, version string, path string, verified boolean")
+    return store.spark.createDataFrame([(c, version, p, ok) for c, p, ok in checks],
+                                       "component string, version string, path string, verified boolean")

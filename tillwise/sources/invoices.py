@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.expressions import parse_customer_ref, parse_invoice_ts, to_money
 from tillwise.schemas import INVOICE_LINES
+from tillwise.sources.csv import read_by_header
 from tillwise.sources.tables import path_exists, spread_rows
 
 # Header names of the raw CSV export and the column each one becomes.
@@ -41,18 +42,14 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines from a Latin-1 CSV export with a header.
 
-    Every column is read as text. ``source_order`` numbers lines in file
-    order: file path, then the split's start offset, then the position in the
-    split, all taken at the scan.
+    Every column is found by its header name and read as text. A quoted value
+    may hold line breaks, so a file is read by one task: split a large export
+    into several files. ``source_order`` numbers lines in file order: file
+    path, then the position in the file, taken at the scan.
     """
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"invoice export not found: {path}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
-    raw = (spark.read.schema(schema)
-           .option("header", "true").option("encoding", "ISO-8859-1")
-           .option("quote", '"').option("escape", '"').option("multiLine", "false")
-           .option("mode", "PERMISSIVE")
-           .csv(path))
+    raw = read_by_header(spark, path, schema, {
+        "encoding": "ISO-8859-1", "quote": '"', "escape": '"', "multiLine": "true"})
     raw = raw.select("*", F.col("_metadata.file_path").alias("_f"),
                      F.col("_metadata.file_block_start").alias("_b"),
                      F.monotonically_increasing_id().alias("_m"))
