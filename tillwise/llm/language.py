@@ -172,13 +172,16 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                 if _LETTER.search(body):
                     found = np.bincount(subwords([body])[0], minlength=BUCKETS)
                     ids = np.flatnonzero(found)
-                    out.append((language, ids.astype("<u4").tobytes(),
+                    out.append((language, ids.astype("<u2").tobytes(),
                                 (found[ids] / found.sum()).astype("<f4").tobytes()))
             yield pd.DataFrame(out, columns=["lang", "ids", "shares"])
 
-    found = chosen.mapInPandas(count, "lang string, ids binary, shares binary").collect()
-    return train([(r["lang"], np.frombuffer(r["ids"], "<u4"), np.frombuffer(r["shares"], "<f4"))
-                  for r in sorted(found)])
+    # the driver keeps the sample in a few Arrow buffers, not in thousands of row objects
+    found = chosen.mapInPandas(count, "lang string, ids binary, shares binary").toArrow().sort_by(
+        [(name, "ascending") for name in ("lang", "ids", "shares")])
+    return train([(language.as_py(), np.frombuffer(ids.as_buffer(), "<u2"),
+                   np.frombuffer(shares.as_buffer(), "<f4"))
+                  for language, ids, shares in zip(*found.columns)])
 
 
 def language_of(spark, model: LanguageModel):
