@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tillwise.operators import catalog, dashboard
+from tillwise.plans import store
 from tillwise.schemas import PRODUCTS, PURCHASES
 
 D = dt.datetime
@@ -81,3 +82,14 @@ def test_top_products_merge_names(spark):
     assert [t["name"] for t in board["top_products"]] == ["MUG", "CUP", None]
     none = dashboard.dashboard(s.filter("false"), p, "2024-01-01").first()
     assert none["top_seller"] == "N/A" and none["has_trend"] is False and none["revenue_today"] == 0.0
+
+
+def test_reports_take_a_day_and_ids(spark, scratch):
+    products(spark).write.parquet(f"{scratch}/products.parquet")
+    rows = [(1, 1, 12, D(2024, 5, 1, 9), 1, 2.5), (2, 1, 12, D(2024, 5, 1, 23, 59), 2, 5.0),
+            (3, 1, 3, D(2024, 5, 20), 1, 1.0)]
+    spark.createDataFrame(rows, PURCHASES).write.parquet(f"{scratch}/purchases.parquet")
+    assert store.revenue_on(spark, scratch).first()["revenue"] == 1.0
+    assert store.revenue_on(spark, scratch, dt.date(2024, 5, 1)).first()["revenue"] == 7.5
+    assert [r["revenue"] for r in store.revenue_trend(spark, scratch, dt.date(2024, 5, 8)).collect()] == [7.5, 1.0]
+    assert ids(store.list_products(spark, scratch, [3, 3, 12, 99])) == [3, 12]

@@ -5,6 +5,8 @@ Each function takes a session and the folder holding the store tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-def list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole catalogue."""
-    return catalog.list_products(_t(spark, tables_dir, "products"))
+def list_products(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """The whole catalogue, or the products with the given ``ids``."""
+    return catalog.list_products(_t(spark, tables_dir, "products"), ids)
 
 
 def product_search(spark: SparkSession, tables_dir: str, text: str = SEARCH_TEXT,
@@ -58,16 +60,16 @@ def _as_of(purchases: DataFrame):
     return dash.latest_sale_day(purchases).first()["as_of"]
 
 
-def revenue_on(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue on the day of the newest sale."""
+def revenue_on(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """Revenue on the day ``as_of``; by default that of the newest sale."""
     p = _t(spark, tables_dir, "purchases")
-    return dash.revenue_on(p, _as_of(p))
+    return dash.revenue_on(p, as_of or _as_of(p))
 
 
-def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per date from seven days before the newest sale's day."""
+def revenue_trend(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """Revenue per date from seven days before ``as_of``, by default the newest sale's day."""
     p = _t(spark, tables_dir, "purchases")
-    return dash.revenue_trend(p, _as_of(p))
+    return dash.revenue_trend(p, as_of or _as_of(p))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +77,10 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.top_products(_t(spark, tables_dir, "purchases"), _t(spark, tables_dir, "products"))
 
 
-def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The executive dashboard as of the newest sale's day."""
+def dashboard(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """The executive dashboard as of a day, by default the newest sale's."""
     p = _t(spark, tables_dir, "purchases")
-    return dash.dashboard(p, _t(spark, tables_dir, "products"), _as_of(p))
+    return dash.dashboard(p, _t(spark, tables_dir, "products"), as_of or _as_of(p))
 
 
 def conform_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
