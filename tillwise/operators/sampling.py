@@ -35,16 +35,18 @@ def product_intervals(products: DataFrame, buckets: int = 4096) -> DataFrame:
                      for s, o in _SEGMENT_ORDER.items()])
     rows = eligible.select("*", F.explode(segs).alias("_s")).select(
         "product_id", "_s.segment", "_s.seg_order",
-        _weight(F.col("_s.segment"), F.col("base_price")).alias("w"))
+        # exact sums: each interval starts at the very value where the one before ends
+        _weight(F.col("_s.segment"), F.col("base_price")).cast("decimal(24,11)").alias("w"))
     cum = running_sum(rows, ["seg_order", "product_id"], "w", "_cum")
     per_seg = cum.groupBy("segment").agg(
         F.min(F.col("_cum") - F.col("w")).alias("_start"), F.sum("w").alias("_total"),
         F.max("product_id").alias("_last"))
+    total = F.col("_total").cast("double")
     spans = cum.join(F.broadcast(per_seg), "segment").select(
         "segment", "product_id",
-        ((F.col("_cum") - F.col("w") - F.col("_start")) / F.col("_total")).alias("lo"),
+        ((F.col("_cum") - F.col("w") - F.col("_start")).cast("double") / total).alias("lo"),
         F.when(F.col("product_id") == F.col("_last"), F.lit(2.0))
-         .otherwise((F.col("_cum") - F.col("_start")) / F.col("_total")).alias("hi"))
+         .otherwise((F.col("_cum") - F.col("_start")).cast("double") / total).alias("hi"))
     first = F.floor(F.col("lo") * buckets).cast("int")
     last = F.least(F.floor(F.col("hi") * buckets).cast("int"), F.lit(buckets - 1))
     return spans.withColumn("bucket", F.explode(F.sequence(first, F.greatest(first, last))))
