@@ -108,25 +108,43 @@ class AttentionModel:
                 "out": h.reshape(-1, DIMENSIONS).T @ slope.reshape(-1, CLASSES)} | {
             n: flat @ d.reshape(-1, DIMENSIONS) for n, d in (("q", dq), ("k", dk), ("v", dv))}
 
+    def windows(self, flow: np.ndarray) -> np.ndarray:
+        """First target, text start and text end of every window, in the order of the flow."""
+        stops = np.flatnonzero(flow == len(self.group) - 1) + 1
+        if len(flow) and (not len(stops) or stops[-1] < len(flow)):
+            stops = np.append(stops, len(flow))
+        starts = np.concatenate([[0], stops])[:-1]
+        n = -(-(stops - starts) // STRIDE)
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return np.stack([np.repeat(starts, n) + at * STRIDE, np.repeat(starts, n),
+                         np.repeat(stops, n)], axis=1)
+
+    def cut(self, flow: np.ndarray, windows: np.ndarray):
+        """Ids of each window, its targets, and which targets are in the text.
+
+        A window ends one before the last id it predicts. Places outside its
+        text hold end ids, so no text sees another one.
+        """
+        at, start, stop = (c[:, None] for c in windows.T)
+        end, last = len(self.group) - 1, len(flow) - 1
+        place = at + STRIDE - 1 - WINDOW + np.arange(WINDOW)
+        ids = np.where((place >= start) & (place < stop), flow[np.clip(place, 0, last)], end)
+        place = at + np.arange(STRIDE)
+        return ids, np.where(place < stop, flow[np.minimum(place, last)], end), place < stop
+
     def score(self, flow: np.ndarray) -> np.ndarray:
         """Natural log-probability of every id of texts in a row, each ending in the end id.
 
-        The id before a text is an end id, which starts it.
+        Every text is scored on its own, as if it followed end ids.
         """
-        end = len(self.group) - 1
-        steps = -(-len(flow) // STRIDE)
-        padded = np.full(WINDOW + steps * STRIDE, end, dtype=np.int64)
-        padded[WINDOW:WINDOW + len(flow)] = flow
-        out = np.empty(steps * STRIDE)
-        for at in range(0, steps, BATCH):
-            starts = np.arange(at, min(steps, at + BATCH)) * STRIDE
-            # the window ends one before the last id it predicts
-            ids = padded[starts[:, None] + STRIDE - 1 + np.arange(WINDOW)]
-            target = padded[starts[:, None] + WINDOW + np.arange(STRIDE)]
+        windows = self.windows(flow)
+        out = [np.empty(0)]
+        for at in range(0, len(windows), BATCH):
+            ids, target, inside = self.cut(flow, windows[at:at + BATCH])
             logits, _ = self.forward(ids, WINDOW - STRIDE)
             known = np.take_along_axis(logits, self.group[target][..., None], 2)[..., 0]
-            out[at * STRIDE:at * STRIDE + target.size] = (known + self.within[target]).reshape(-1)
-        return out[:len(flow)]
+            out.append((known + self.within[target])[inside])
+        return np.concatenate(out)
 
 
 def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
