@@ -3,8 +3,9 @@
 Texts are words (A-Z taken as a-z) and one end token. Words are split into
 subword ids of a given vocabulary. The model has one masked attention layer and
 predicts a class of subwords, then the subword by its frequency in the class,
-so probabilities add up to one over the vocabulary. It is trained in numpy on
-at most ``TRAIN_DOCS`` texts; word and subword counts cover all learned texts.
+so probabilities add up to one over the vocabulary. A few texts give it a
+starting point; from there every chunk of texts trains a copy in numpy on all
+its tokens, and Spark adds up the copies' changes for the average.
 Overlapping windows give every token a left context and score it once. A plain
 word-frequency score with add-one smoothing is returned beside it.
 
@@ -14,6 +15,8 @@ With nothing to learn from, counts are zero and the model is untrained.
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,8 +30,8 @@ DIMENSIONS = 16
 CLASSES = 64
 WINDOW = 32
 STRIDE = 16
-TRAIN_DOCS = 1_000
-STEPS = 600
+# Texts that give the starting point of training.
+START_DOCS = 1_000
 # Text that one task scores at once, in bytes.
 CHUNK_BYTES = 8 << 20
 # Windows computed at once.
@@ -71,42 +74,42 @@ class AttentionModel:
         logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
         return logits, (x, q, k, v, a, h)
 
-    def train(self, texts: list[np.ndarray], seed: int = 5) -> None:
-        """Adam over random windows of the given texts."""
-        end = len(self.group) - 1
-        flow = np.concatenate([np.append(t, end) for t in texts] or [np.empty(0, dtype=np.int64)])
-        if len(flow) <= WINDOW + 1:
-            return
-        rng = np.random.default_rng(seed)
+    def train(self, flow: np.ndarray, rate: float = 0.01, batch: int = 64, seed: int = 5) -> None:
+        """Adam over all windows of the given texts, once each in random order."""
+        windows = np.random.default_rng(seed).permutation(self.windows(flow))
+        steps = -(-len(windows) // batch)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for step in range(1, STEPS + 1):
-            at = rng.integers(0, len(flow) - WINDOW, 64)[:, None] + np.arange(WINDOW + 1)
-            grads = self._gradients(flow[at[:, :-1]], self.group[flow[at[:, 1:]]])
-            for k, g in grads.items():
+        for step in range(1, steps + 1):
+            ids, target, inside = self.cut(flow, windows[(step - 1) * batch:step * batch])
+            for k, g in self._gradients(ids, self.group[target], inside).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= (0.01 * (1 - step / (STEPS + 1)) * first[k] / (1 - 0.9 ** step)
+                self.p[k] -= (rate * (1 - step / (steps + 1)) * first[k] / (1 - 0.9 ** step)
                               / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8))
 
-    def _gradients(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, ids: np.ndarray, target: np.ndarray,
+                   inside: np.ndarray) -> dict[str, np.ndarray]:
         p, scale = self.p, np.float32(DIMENSIONS ** -0.5)
-        logits, (x, q, k, v, a, h) = self.forward(ids)
+        logits, (x, q, k, v, a, h) = self.forward(ids, WINDOW - STRIDE)
         slope = np.exp(logits)
         np.put_along_axis(slope, target[..., None],
                           np.take_along_axis(slope, target[..., None], 2) - 1, 2)
-        slope /= target.size
+        slope *= inside[..., None] / np.float32(inside.sum())
         dh = slope @ p["out"].T
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * scale
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        dx = dh + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
+        dx = dk @ p["k"].T + dv @ p["v"].T
+        dx[:, WINDOW - STRIDE:] += dh + dq @ p["q"].T
         flat = x.reshape(-1, DIMENSIONS).T
+        late = x[:, WINDOW - STRIDE:].reshape(-1, DIMENSIONS).T
         embed = np.zeros_like(p["embed"])
         np.add.at(embed, ids.reshape(-1), dx.reshape(-1, DIMENSIONS))
         return {"embed": embed, "place": dx.sum(axis=0), "bias": slope.sum(axis=(0, 1)),
                 "out": h.reshape(-1, DIMENSIONS).T @ slope.reshape(-1, CLASSES)} | {
-            n: flat @ d.reshape(-1, DIMENSIONS) for n, d in (("q", dq), ("k", dk), ("v", dv))}
+            n: f @ d.reshape(-1, DIMENSIONS) for n, f, d in (
+                ("q", late, dq), ("k", flat, dk), ("v", flat, dv))}
 
     def windows(self, flow: np.ndarray) -> np.ndarray:
         """First target, text start and text end of every window, in the order of the flow."""
@@ -213,9 +216,7 @@ def score_texts(docs: DataFrame, vocabulary: str, held_out: Column, doc_id: str
             F.sum("n").alias("n")).toLocalIterator():
         frequency[row["id"]] = row["n"]
     frequency[-1] += docs.where(~held_out).count()
-    model = AttentionModel(frequency)
-    model.train(_training_ids(rows, shared))
-    trained = spark.sparkContext.broadcast(model)
+    trained = spark.sparkContext.broadcast(trained_model(rows, shared, frequency))
 
     def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
@@ -252,10 +253,54 @@ def score_texts(docs: DataFrame, vocabulary: str, held_out: Column, doc_id: str
                "score double").withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
-def _training_ids(rows: DataFrame, vocabulary) -> list[np.ndarray]:
-    """Subword ids of at most ``TRAIN_DOCS`` learned texts, chosen by a hash."""
+def trained_model(rows: DataFrame, vocabulary, frequency: np.ndarray) -> AttentionModel:
+    """Model trained on every text of ``rows`` that is not held out.
+
+    An embedding is averaged over the chunks by how often its subword occurs in
+    them, all else by the chunks' tokens.
+    """
+    model = AttentionModel(frequency)
+    end = len(frequency) - 1
+    model.train(np.concatenate([np.append(t, end) for t in _starting_ids(rows, vocabulary)]
+                               or [np.empty(0, dtype=np.int64)]))
+    start = rows.sparkSession.sparkContext.broadcast(model)
+
+    def learn(part: pd.DataFrame) -> pd.DataFrame:
+        _, index, words, per_text = _words(part["text"])
+        parts = _subwords(TextEncoder(vocabulary.value), words) + [np.array([end], dtype="<u4")]
+        flow = _join(parts, np.insert(index, np.cumsum(per_text), len(parts) - 1))
+        own = copy.deepcopy(start.value)
+        own.train(flow, rate=0.003, batch=512)
+        weights = _weights(own, np.bincount(flow, minlength=end + 1), len(flow))
+        change = [((own.p[k] - start.value.p[k]) * w).ravel() for k, w in weights.items()]
+        return pd.DataFrame({"change": [np.concatenate(
+            [*change, weights["embed"].ravel(), [len(flow)]]).astype("<f8").tobytes()]})
+
+    def add(a, b):
+        return b if a is None else a if b is None else a + b
+
+    changes = rows.where(~F.col("held_out")).groupBy("chunk").applyInPandas(learn, "change binary")
+    total = changes.rdd.treeAggregate(
+        None, lambda a, row: add(a, np.frombuffer(row["change"], dtype="<f8")), add)
+    if total is not None:
+        at = 0
+        for k, w in _weights(model, total[-end - 2:-1], total[-1]).items():
+            size = model.p[k].size
+            model.p[k] += (total[at:at + size].reshape(model.p[k].shape)
+                           / np.maximum(w, 1)).astype(np.float32)
+            at += size
+    return model
+
+
+def _weights(model: AttentionModel, seen: np.ndarray, tokens: float) -> dict:
+    """What the parameters of one chunk, or of all, count in the average."""
+    return {k: seen[:, None] if k == "embed" else tokens for k in model.p}
+
+
+def _starting_ids(rows: DataFrame, vocabulary) -> list[np.ndarray]:
+    """Subword ids of at most ``START_DOCS`` learned texts, chosen by a hash."""
     learned = rows.where(~F.col("held_out") & (F.length("text") > 0))
-    share = min(1.0, TRAIN_DOCS / max(1, learned.count()))
+    share = min(1.0, START_DOCS / max(1, learned.count()))
     at = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
 
     def encode(batches):
@@ -267,6 +312,6 @@ def _training_ids(rows: DataFrame, vocabulary) -> list[np.ndarray]:
                 out.append(_join(_subwords(encoder, words), index).astype("<u4").tobytes())
             yield pd.DataFrame({"ids": out})
 
-    picked = learned.where(at < share).limit(TRAIN_DOCS).select("text").mapInPandas(
+    picked = learned.where(at < share).limit(START_DOCS).select("text").mapInPandas(
         encode, "ids binary").collect()
     return [np.frombuffer(r["ids"], dtype="<u4").astype(np.int64) for r in sorted(picked)]
