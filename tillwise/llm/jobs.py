@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (attention_lm, decontamination, extraction, language, line_templates,
-                          packing, secrets, shingle_join, vectors, warc)
+                          packing, secrets, shingle_join, token_counts, vectors, warc)
 from tillwise.session import checkpoint_root, materialize
 from tillwise.sources.tables import table_path
 
@@ -35,8 +35,8 @@ def fold(column: str, parts: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +130,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     return attention_lm.score_texts(docs, Path(vocabulary_file()).read_text("utf-8"), held_out)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    count = token_counts.token_count(spark, vocabulary_file("word_bpe_49k.json"))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+                          .alias("n_bytes"), count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -32,7 +32,7 @@ RANK_GROUP = 50_000
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Where none of these occurs, white space comes one character at a time; the pattern
 # then needs no look-ahead, which is faster.
-_UNEVEN_SPACE = ["  ", "\n ", " \n", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f",
+_UNEVEN_SPACE = ["  ", "\n\n", "\n ", " \n", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f",
                  "\x85", "\xa0", "\u1680", *map(chr, range(0x2000, 0x200b)), "\u2028", "\u2029",
                  "\u202f", "\u205f", "\u3000"]
 
