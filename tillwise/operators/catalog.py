@@ -119,6 +119,25 @@ def watchdog_summary(alerts: DataFrame) -> DataFrame:
         F.transform("_alerts", lambda a: a["alert"]).alias("alerts"))
 
 
+def overstock_report(products: DataFrame, purchases: DataFrame, days: int = 90) -> DataFrame:
+    """Products with more stock than they sold in the last ``days`` days, and its value.
+
+    The period ends with the newest sale. Units and the newest sale come from one
+    aggregate per product.
+    """
+    since = purchases.agg((F.max("ts") - F.make_dt_interval(F.lit(days))).alias("since"))
+    sold = purchases.join(F.broadcast(since), how="inner").groupBy("product_id").agg(
+        F.sum(F.when(F.col("ts") > F.col("since"), F.col("quantity"))).alias("sold"),
+        F.max("ts").alias("last_sale"))
+    rows = products.join(sold, "product_id", "left").select(
+        "product_id", "name", F.coalesce("stock", F.lit(0)).alias("stock"), "base_price",
+        F.greatest(F.coalesce("sold", F.lit(0)), F.lit(0)).alias("units_sold"), "last_sale")
+    excess = F.col("stock") - F.col("units_sold")
+    return rows.where(excess > 0).select(
+        "product_id", "name", "stock", "units_sold", excess.alias("excess_units"),
+        (excess * F.col("base_price")).alias("excess_value"), "last_sale")
+
+
 # Reference SQL (DuckDB) over tables registered under their own names.
 LIST_PRODUCTS_SQL = "SELECT product_id, name, category, base_price, stock FROM products"
 
@@ -160,3 +179,16 @@ def paginate_products_sql(text: str = "", page: int = 0, size: int = 20) -> str:
 WITH f AS ({found}), t AS (SELECT CAST(count(*) AS BIGINT) AS total_rows FROM f)
 SELECT f.*, t.total_rows, CAST(ceil(t.total_rows / {size}.0) AS BIGINT) AS total_pages
 FROM (SELECT * FROM f ORDER BY product_id LIMIT {size} OFFSET {page * size}) f, t"""
+
+OVERSTOCK_REPORT_SQL = """
+WITH s AS (
+  SELECT product_id, max(ts) AS last_sale,
+         sum(quantity) FILTER (WHERE ts > (SELECT max(ts) FROM purchases) - INTERVAL 90 DAY) AS sold
+  FROM purchases GROUP BY product_id),
+r AS (
+  SELECT p.product_id, name, coalesce(stock, 0) AS stock, greatest(coalesce(sold, 0), 0) AS units_sold,
+         base_price, last_sale
+  FROM products p LEFT JOIN s ON p.product_id = s.product_id)
+SELECT product_id, name, stock, units_sold, stock - units_sold AS excess_units,
+       (stock - units_sold) * base_price AS excess_value, last_sale
+FROM r WHERE stock > units_sold"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import keyed_hash32
+from tillwise.operators.baskets import BASKETS_SQL
 from tillwise.operators.ids import dense_ids
 from tillwise.schemas import MONEY
 
@@ -50,54 +51,75 @@ def backfill_attributes(products: DataFrame, seed: int = 42, key: str = "stock_c
     })
 
 
-def product_dimension(clean: DataFrame, seed: int = 42) -> DataFrame:
-    """One product per exact stock code.
+def product_texts(clean: DataFrame) -> DataFrame:
+    """Lines and summed prices per stock code and description.
+
+    All that is known of products follows from these counts, and those of later
+    lines can be added to them. The map-side partial aggregate shrinks a hot code
+    before anything is shuffled.
+    """
+    return (clean.filter(F.col("stock_code").isNotNull()).groupBy("stock_code", "description")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(38,4)").alias("price_sum")))
+
+
+def add_texts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The counts of :func:`product_texts` over the lines of both tables."""
+    return old.unionByName(new).groupBy("stock_code", "description").agg(
+        F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))
+
+
+def product_values(per_text: DataFrame) -> DataFrame:
+    """Name and base price per stock code.
 
     name: the commonest non-null description of the code (ties to the
     smallest text, ``Unknown`` when all are null); base_price: plain mean
-    price of the code's lines; ids follow the code order. Counting first per
-    (code, description) lets the map-side partial aggregate shrink a hot code
-    before anything is shuffled.
+    price of the code's lines.
     """
-    lines = clean.filter(F.col("stock_code").isNotNull())
-    per_text = (lines.groupBy("stock_code", "description")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"),
-                     F.count("price").alias("price_n")))
     per_code = per_text.groupBy("stock_code").agg(
         F.min(F.when(F.col("description").isNotNull(),
                      F.struct((-F.col("n")).alias("neg_n"), F.col("description").alias("d")))
               ).alias("best"),
         F.sum("price_sum").alias("price_sum"),
-        F.sum("price_n").alias("price_n"))
-    dim = per_code.select(
+        F.sum("n").alias("lines"))
+    return per_code.select(
         "stock_code",
         F.coalesce(F.col("best.d"), F.lit("Unknown")).alias("name"),
-        (F.col("price_sum").cast("double") / F.col("price_n")).alias("base_price"))
-    dim = dense_ids(dim, ["stock_code"], "product_id")
+        (F.col("price_sum").cast("double") / F.col("lines")).alias("base_price"))
+
+
+def product_dimension(clean: DataFrame, seed: int = 42) -> DataFrame:
+    """One product per exact stock code, numbered in code order."""
+    dim = dense_ids(product_values(product_texts(clean)), ["stock_code"], "product_id")
     dim = backfill_attributes(dim, seed)
     return dim.select("product_id", "stock_code", "name", "base_price", "category", "stock")
 
 
-def customer_dimension(clean: DataFrame) -> DataFrame:
-    """One customer per customer number, numbered by first appearance.
+def customer_dimension(clean: DataFrame, first_id: int = 1) -> DataFrame:
+    """One customer per customer number, numbered from ``first_id`` by first appearance.
 
     The id ranks the smallest ``source_order`` among the customer's clean
     lines; name and email are derived from the new id.
     """
     first = clean.groupBy("customer_id").agg(F.min("source_order").alias("first_order"))
     first = first.withColumnRenamed("customer_id", "source_customer_id")
-    dim = dense_ids(first, ["first_order"], "customer_id")
-    return dim.select(
+    dim = dense_ids(first, ["first_order"], "customer_id", start=first_id)
+    return customer_details(dim)
+
+
+def customer_details(numbered: DataFrame) -> DataFrame:
+    """Name and email of numbered customers, derived from their ids."""
+    return numbered.select(
         "customer_id", "source_customer_id",
         F.format_string("Customer %d", F.col("customer_id")).alias("name"),
         F.format_string("user%d@example.com", F.col("customer_id")).alias("email"))
 
 
-def build_transactions(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def build_transactions(clean: DataFrame, products: DataFrame, customers: DataFrame,
+                       first_id: int = 1) -> DataFrame:
     """Clean lines with surrogate ids and exact line amounts.
 
     Lines whose stock code or customer has no dimension row are dropped;
-    transaction ids rank ``source_order`` among the kept lines. Both joins
+    transaction ids rank ``source_order`` among the kept lines, from ``first_id``. Both joins
     are against dimensions; adaptive execution broadcasts them when their
     materialised size is small and splits a hot stock code's partition
     otherwise.
@@ -114,7 +136,7 @@ def build_transactions(clean: DataFrame, products: DataFrame, customers: DataFra
         F.col("invoice_ts").alias("ts"),
         "quantity",
         (F.col("quantity").cast(MONEY) * F.col("price")).cast(MONEY).alias("amount"))
-    tx = dense_ids(tx, ["source_order"], "transaction_id")
+    tx = dense_ids(tx, ["source_order"], "transaction_id", start=first_id)
     return tx.select("transaction_id", "customer_id", "product_id", "ts", "quantity",
                      "amount", "source_order")
 
@@ -241,3 +263,4 @@ UNION ALL SELECT 'transactions', CAST(count(*) AS BIGINT) FROM txs
 UNION ALL SELECT 'loaded', CAST(count(*) FILTER (WHERE kept) AS BIGINT) FROM flagged
 UNION ALL SELECT 'orphans', CAST(count(*) FILTER (WHERE NOT kept) AS BIGINT) FROM flagged
 """)
+BOUGHT_TOGETHER_SQL = "WITH" + TYPED_INVOICES_SQL + BASKETS_SQL

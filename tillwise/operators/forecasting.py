@@ -65,6 +65,14 @@ def forecast_rmse(scored: DataFrame) -> DataFrame:
                       F.sqrt(F.avg(err)).alias("rmse"))
 
 
+def error_by_product(scored: DataFrame) -> DataFrame:
+    """Rows, mean quantity and root mean squared error of unrounded predictions per product."""
+    quantity = F.col(TARGET).cast("double")
+    return scored.groupBy("product_id").agg(
+        F.count("*").alias("rows"), F.avg(quantity).alias("mean_quantity"),
+        F.sqrt(F.avg(F.pow(quantity - F.col("prediction"), 2))).alias("rmse"))
+
+
 def baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     """RMSE on ``test`` of always predicting the mean training quantity."""
     mean = train.agg(F.avg(F.col(TARGET).cast("double")).alias("_mean"))

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillwise.session import materialize
 
@@ -76,8 +77,13 @@ def running_sum(df: DataFrame, order_by: Sequence[str], value: str, name: str,
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PART, F.sum("_tw_total").over(before).alias("_tw_offset"))
     inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    kind = df.schema[value].dataType
+    if isinstance(kind, DecimalType):
+        # a sum of sums would otherwise lose the last of the value's decimal places
+        kind = DecimalType(min(38, kind.precision + 8), kind.scale)
     # the window groups by range partition, each a bounded slice of the data
     out = (ranged.withColumn("_tw_local", F.sum(value).over(inside))
            .join(F.broadcast(offsets), _PART)
-           .withColumn(name, F.coalesce(F.col("_tw_offset"), F.lit(0)) + F.col("_tw_local")))
+           .withColumn(name, F.coalesce(F.col("_tw_offset"), F.lit(0)).cast(kind)
+                       + F.col("_tw_local").cast(kind)))
     return out.drop(_PART, _POS, "_tw_offset", "_tw_local")

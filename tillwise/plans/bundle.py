@@ -6,7 +6,8 @@ regressor). Parts are written first, each to a new folder; the manifest is
 written last as a one-row table, and a version counts only once Spark has
 committed it (its ``_SUCCESS`` marker exists). The live bundle is the newest
 committed version, read from storage, so it survives restarts, and a failed
-or skipped retrain leaves the previous version live.
+or skipped retrain leaves the previous version live. Pinned versions are kept for
+comparisons and never go live.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from tillwise.operators.segmentation import Clustering, Scaler
 
 
+PINNED = "pinned-"
+
+
 class BundleStore:
     """Model bundles under one root folder."""
 
@@ -35,7 +39,7 @@ class BundleStore:
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def versions(self) -> list[str]:
-        """Committed versions, oldest first."""
+        """Committed versions that were or are live, oldest first."""
         p, fs = self._fs(f"{self.root}/versions")
         if not fs.exists(p):
             return []
@@ -44,7 +48,7 @@ class BundleStore:
             if st.isDirectory():
                 path = st.getPath()
                 marker, _ = self._fs(f"{path.toString()}/_SUCCESS")
-                if fs.exists(marker):
+                if fs.exists(marker) and not path.getName().startswith(PINNED):
                     names.append(path.getName())
         return sorted(names)
 
@@ -62,12 +66,15 @@ class BundleStore:
     def new_part(self, kind: str) -> str:
         return f"{self.root}/parts/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, **parts) -> str:
-        """Commit a new version: the live manifest with ``parts`` replaced."""
+    def publish(self, live: bool = True, **parts) -> str:
+        """Commit a new version: the live manifest with ``parts`` replaced.
+
+        With ``live=False`` it is a pinned version and the live one stays as it is.
+        """
         _, current = self.live()
         manifest = dict(current or {})
         manifest.update(parts)
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = f"{'v' if live else PINNED}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string")
          .coalesce(1).write.mode("errorifexists").json(f"{self.root}/versions/{version}"))
         return version

@@ -7,12 +7,16 @@ transactions, quarantine and audit tables.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.operators import etl
-from tillwise.session import scratch_tables, store_for
+from tillwise.operators import baskets, etl, returns
+from tillwise.operators.ids import dense_ids
+from tillwise.session import materialize, scratch_tables, store_for
 from tillwise.sources.invoices import read_invoices as _read_invoices
-from tillwise.sources.tables import read_table, table_path
+from tillwise.sources.tables import list_subfolders, path_exists, read_table, table_path
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +104,7 @@ def _run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
     customers = etl.customer_dimension(clean)
     tx = etl.build_transactions(clean, products, customers)
     out = out_dir.rstrip("/")
+    texts, loaded_to = etl.product_texts(clean), typed.agg(F.max("source_order")).first()[0]
     etl.unreadable_dates(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
     products = products.persist()
     customers = customers.persist()
@@ -122,6 +127,7 @@ def _run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
                                read_table(spark, audit_tables_dir, "products"),
                                read_table(spark, audit_tables_dir, "customers"))
         audit.write.mode("overwrite").parquet(f"{out}/load_audit")
+    _commit_load(texts, out, loaded_to or 0)
     typed.unpersist()
     products.unpersist()
     customers.unpersist()
@@ -129,8 +135,98 @@ def _run_invoice_etl(spark: SparkSession, invoices_path: str, out_dir: str,
                             "amount")
 
 
+def _commit_load(texts: DataFrame, out: str, loaded_to: int) -> None:
+    """Record how far the export is loaded, with the product counts up to there."""
+    texts.write.parquet(f"{out}/loads/{time.time_ns():020d}-{loaded_to}")
+
+
+def _last_load(spark: SparkSession, out: str) -> tuple[int, DataFrame]:
+    done = [name for name in list_subfolders(spark, f"{out}/loads")
+            if path_exists(spark, f"{out}/loads/{name}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no invoices were loaded into {out}")
+    return int(done[-1].split("-")[1]), spark.read.parquet(f"{out}/loads/{done[-1]}")
+
+
+def _largest(table: DataFrame, column: str) -> int:
+    return table.agg(F.max(column)).first()[0] or 0
+
+
+def add_invoices(spark: SparkSession, invoices_path: str, store_dir: str, fmt: str = "parquet"
+                 ) -> DataFrame:
+    """Add an invoice export to the store that :func:`run_invoice_etl` built under ``store_dir``.
+
+    The export may repeat lines that were loaded before: only those with a larger
+    ``source_order`` than any loaded one are read. Ids already issued stay. New
+    products, customers and transactions get the next ones. Names and prices of
+    products follow from all lines so far; categories and stock of known products
+    stay. The load counts only once its record is written at the end. Every step
+    before that leaves out what is already there, so a broken load can be run
+    again. Returns the store's transactions.
+    """
+    out = store_dir.rstrip("/")
+    loaded_to, texts = _last_load(spark, out)
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in (
+        "products", "product_keys", "customers", "customer_keys", "transactions", "quarantine")}
+    with scratch_tables(spark):
+        lines = materialize(_read_invoices(spark, invoices_path, fmt).where(
+            F.col("source_order") > loaded_to), "lines")
+        newest = _largest(lines, "source_order")
+        if newest:
+            texts = materialize(etl.add_texts(texts, etl.product_texts(etl.clean_invoices(lines))),
+                                "texts")
+            _add_lines(stored, lines, texts, out)
+            _commit_load(texts, out, newest)
+    return spark.read.parquet(f"{out}/transactions")
+
+
+def _add_lines(stored: dict[str, DataFrame], lines: DataFrame, texts: DataFrame, out: str) -> None:
+    spark, clean = lines.sparkSession, etl.clean_invoices(lines)
+
+    def append(rows: DataFrame, name: str) -> DataFrame:
+        rows.select(*stored[name].columns).write.mode("append").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    bad = etl.unreadable_dates(lines).where(
+        F.col("source_order") > _largest(stored["quarantine"], "source_order"))
+    append(bad, "quarantine")
+
+    values, codes = etl.product_values(texts), stored["product_keys"]
+    codes = append(dense_ids(values.join(codes, "stock_code", "left_anti"), ["stock_code"], "product_id",
+                             start=_largest(codes, "product_id") + 1), "product_keys")
+    known = stored["products"].select("product_id", F.struct("category", "stock").alias("known"))
+    products = etl.backfill_attributes(values.join(codes, "stock_code")).join(
+        known, "product_id", "left").withColumns({name: F.when(
+            F.col("known").isNotNull(), F.col(f"known.{name}")).otherwise(F.col(name))
+            for name in ("category", "stock")})
+    materialize(products.select(*stored["products"].columns), "products").write.mode(
+        "overwrite").parquet(f"{out}/products")
+
+    numbers = stored["customer_keys"]
+    unknown = clean.join(numbers.select(F.col("source_customer_id").alias("customer_id")),
+                         "customer_id", "left_anti")
+    numbers = append(etl.customer_dimension(unknown, _largest(numbers, "customer_id") + 1),
+                     "customer_keys")
+    append(etl.customer_details(numbers.join(stored["customers"], "customer_id", "left_anti")),
+           "customers")
+
+    fresh = clean.where(F.col("source_order") > _largest(stored["transactions"], "source_order"))
+    append(etl.build_transactions(fresh, codes, numbers, _largest(
+        stored["transactions"], "transaction_id") + 1), "transactions")
+
+
 def invoice_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the invoice ETL on a folder's invoice_lines into the job store."""
     return run_invoice_etl(spark, table_path(tables_dir, "invoice_lines"),
                            store_for(spark, tables_dir, "invoice_etl"),
                            audit_tables_dir=tables_dir)
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units with the purchases they came from."""
+    return returns.match_returns(_typed(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, min_per_thousand: int = 1) -> DataFrame:
+    """Products that customers buy on the same invoice."""
+    return baskets.bought_together(etl.clean_invoices(_typed(spark, tables_dir)), min_per_thousand)

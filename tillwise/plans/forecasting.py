@@ -8,16 +8,19 @@ version (training one first when the store has none).
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import features as feat
 from tillwise.operators import forecasting as fc
+from tillwise.operators import weekly
+from tillwise.operators.dashboard import latest_sale_day
 from tillwise.plans.bundle import (BundleStore, load_forecaster, load_segmentation,
                                    save_forecaster, save_segmentation)
 from tillwise.plans.segmentation import bundle_store, live_segmentation
-from tillwise.session import scratch_tables
+from tillwise.session import scratch_tables, store_for
 from tillwise.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -51,14 +54,35 @@ def forecast_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_rmse(fit_forecaster(spark, tables_dir))
 
 
+def forecast_error_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of the fitted model per product."""
+    return fc.error_by_product(fit_forecaster(spark, tables_dir))
+
+
+def forecast_week(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """Expected units per product and day for the week after ``as_of``, by default the newest sale's day.
+
+    Also writes how far off the same forecast was for the last known week, beside
+    the error of repeating the week before, to ``error`` in the job store.
+    """
+    purchases, products = _pp(spark, tables_dir)
+    as_of = as_of or latest_sale_day(purchases).first()["as_of"]
+    if as_of is None:
+        return weekly.forecast_week(purchases, products.limit(0), date.today())
+    weekly.week_error(purchases, products, as_of).write.mode("overwrite").parquet(
+        f"{store_for(spark, tables_dir, 'forecast_week')}/error")
+    return weekly.forecast_week(purchases, products, as_of)
+
+
 def run_train_forecaster(spark: SparkSession, purchases: DataFrame, products: DataFrame,
-                         store: BundleStore, include_current: bool = True) -> DataFrame:
-    """Features, 80/20 split, boosted trees, holdout RMSE; publish encoder and model."""
+                         store: BundleStore, include_current: bool = True,
+                         live: bool = True) -> DataFrame:
+    """Features, 80/20 split, boosted trees, holdout RMSE; save encoder and model as a version."""
     with scratch_tables(spark):
-        return _train(spark, purchases, products, store, include_current)
+        return _train(spark, purchases, products, store, include_current, live)
 
 
-def _train(spark, purchases, products, store, include_current):
+def _train(spark, purchases, products, store, include_current, live):
     rows, codes = feat.training_set(purchases, products, "timestamp", include_current)
     split, train, test, model = _split_fit(rows)
     scored = fc.predict(model, test)
@@ -72,7 +96,7 @@ def _train(spark, purchases, products, store, include_current):
                             {"settings": TRAIN_SETTINGS, "include_current": include_current,
                              "rmse": report["rmse"], "baseline_rmse": report["baseline_rmse"],
                              "train_rows": report["train_rows"]})
-    store.publish(forecast=entry)
+    store.publish(live, forecast=entry)
     split.unpersist()
     return spark.createDataFrame([tuple(report)], result.schema)
 
@@ -84,9 +108,12 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_forecaster_no_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast training job with the rolling mean over earlier rows only."""
+    """Forecast training job with the rolling mean over earlier rows only.
+
+    It measures the forecasts; the model is saved, but the live one stays in use.
+    """
     return run_train_forecaster(spark, *_pp(spark, tables_dir), bundle_store(spark, tables_dir),
-                                include_current=False)
+                                include_current=False, live=False)
 
 
 def run_retrain_forecaster(spark: SparkSession, purchases: DataFrame, products: DataFrame,

@@ -6,6 +6,8 @@ the live bundle of the job store and train one first when none exists.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_train_segmentation(spark: SparkSession, purchases: DataFrame, store: BundleStore,
-                           restarts: int = 10) -> tuple[DataFrame, dict]:
+                           restarts: int = 10, live: bool = True) -> tuple[DataFrame, dict]:
     """Fit RFM scaling and clusters, score the silhouette, publish the bundle.
 
     The silhouette is exact up to ``EXACT_SILHOUETTE_MAX`` customers and
     estimated from that many anchors beyond. Returns the per-customer result
-    and the manifest entry.
+    and the manifest entry. With ``live=False`` the bundle is saved but not used.
     """
     r = seg.rfm(purchases).persist()
     scaler = seg.fit_scaler(r)
@@ -94,7 +96,7 @@ def run_train_segmentation(spark: SparkSession, purchases: DataFrame, store: Bun
         "mean_silhouette_estimate").first()
     value = None if score is None or score[0] is None else float(score[0])
     entry = save_segmentation(store, scaler, clustering, value)
-    store.publish(segmentation=entry)
+    store.publish(live, segmentation=entry)
     out = assigned.select("customer_id", "cluster").join(r, "customer_id").select(
         "customer_id", "recency", "frequency", "monetary", "cluster",
         (F.col("cluster") == F.lit(clustering.vip)).alias("is_vip"))
@@ -135,3 +137,34 @@ def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and mean RFM per segment label of the live bundle (true recency)."""
     return seg.segment_summary(segment_customers(spark, tables_dir, true_recency=True))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str, cutoff: datetime | None = None
+                      ) -> DataFrame:
+    """Customers whose segment changed since ``cutoff``, by default the newest sale's 1 January.
+
+    One model is trained on the purchases before it and one on all of them. Both
+    are saved as pinned versions, so the live one stays in use.
+    """
+    purchases = _purchases(spark, tables_dir)
+    newest = purchases.agg(F.max("ts")).first()[0]
+    cutoff = cutoff or (datetime(newest.year, 1, 1) if newest else datetime.max)
+    store = bundle_store(spark, tables_dir)
+    labels = []
+    for known in (purchases.where(F.col("ts") < F.lit(cutoff)), purchases):
+        values = seg.serving_rfm(known)
+        if values.isEmpty():
+            labels.append(values.withColumn("segment", F.lit(seg.REGULAR)))
+            continue
+        _, entry = run_train_segmentation(spark, known, store, live=False)
+        labels.append(seg.segment_customers(values, *load_segmentation(spark, entry)))
+    return seg.segment_changes(*labels)
+
+
+def refresh_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every customer's current segment into the job store's customers table."""
+    customers = seg.current_segments(read_table(spark, tables_dir, "customers"),
+                                     segment_customers(spark, tables_dir))
+    path = f"{store_for(spark, tables_dir, 'refresh_segments')}/customers"
+    customers.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

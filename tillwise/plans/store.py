@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import catalog, dashboard as dash, sales
-from tillwise.session import store_for
-from tillwise.sources.csv import write_csv_table
+from tillwise.operators import accounts, catalog, dashboard as dash, sales
+from tillwise.schemas import CUSTOMERS_FILE, PRODUCTS_FILE, SALES_FILE
+from tillwise.session import materialize, scratch_tables, store_for
+from tillwise.sources.csv import read_csv_table, write_csv_table
 from tillwise.sources.jdbc import read_db_table, write_db_table
 from tillwise.sources.tables import read_table
 
@@ -100,10 +101,35 @@ def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.enrich_sales(_t(spark, tables_dir, "purchases"), _t(spark, tables_dir, "products"))
 
 
-def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases of every account in the customers table."""
-    return sales.customer_history(_t(spark, tables_dir, "purchases"),
-                                  _t(spark, tables_dir, "customers").select("customer_id"))
+def customer_history(spark: SparkSession, tables_dir: str,
+                     customer_ids: list[int] | None = None) -> DataFrame:
+    """Purchases of the given customers, by default of every account in the customers table."""
+    if customer_ids is None:
+        customer_ids = _t(spark, tables_dir, "customers").select("customer_id")
+    return sales.customer_history(_t(spark, tables_dir, "purchases"), customer_ids)
+
+
+def overstock_report(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Products with more stock than they sold in the last ``days`` days."""
+    return catalog.overstock_report(_t(spark, tables_dir, "products"),
+                                    _t(spark, tables_dir, "purchases"), days)
+
+
+def merge_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that share an email, counted as one customer.
+
+    Writes the sales under their main accounts to ``purchases`` in the job store.
+    """
+    purchases = _t(spark, tables_dir, "purchases")
+    main = accounts.main_accounts(_t(spark, tables_dir, "customers"))
+    accounts.sales_of_main_accounts(purchases, main).write.mode("overwrite").parquet(
+        f"{store_for(spark, tables_dir, 'merge_customers')}/purchases")
+    return accounts.merged_customers(main, purchases)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return accounts.customer_retention(_t(spark, tables_dir, "purchases"))
 
 
 def run_load_tables(spark: SparkSession, products: DataFrame, customers: DataFrame,
@@ -147,6 +173,32 @@ def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                            store_for(spark, tables_dir, "load_tables"))
 
 
+def load_store_files(spark: SparkSession, products_csv: str, customers_csv: str, sales_csv: str,
+                     target_dir: str) -> DataFrame:
+    """Replace the store tables under ``target_dir`` by three header CSV files.
+
+    The files may have their columns in any order; only ``stock`` and ``segment``
+    may be missing. All three are read whole before anything is replaced, so a
+    missing file or column or an unreadable value leaves the store as it was.
+    Returns the loaded sales with product name and customer email.
+    """
+    with scratch_tables(spark):
+        files = [read_csv_table(spark, products_csv, PRODUCTS_FILE, ["stock"]),
+                 read_csv_table(spark, customers_csv, CUSTOMERS_FILE, ["segment"]),
+                 read_csv_table(spark, sales_csv, SALES_FILE)]
+        run_load_tables(spark, *[materialize(f, "file") for f in files], target_dir)
+    return named_sales(spark, target_dir)
+
+
+def named_sales(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The sales of a loaded store with product name and customer email."""
+    sold, products, customers = (spark.read.parquet(f"{store_dir.rstrip('/')}/{name}")
+                                 for name in ("transactions", "products", "customers"))
+    return (sold.join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
+            .join(customers.select("customer_id", F.col("email").alias("customer_email")),
+                  "customer_id").select(*sold.columns, "product_name", "customer_email"))
+
+
 def run_export_snapshot(spark: SparkSession, products: DataFrame, customers: DataFrame,
                         purchases: DataFrame, out_dir: str) -> DataFrame:
     """Export the three tables to header CSV folders under ``out_dir``.

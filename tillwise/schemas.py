@@ -91,6 +91,31 @@ TABLES = {
     "price_scenarios": PRICE_SCENARIOS,
 }
 
+# Header CSV files of the three store tables, under the column names other tools use.
+PRODUCTS_FILE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("base_price", T.DoubleType()),
+    T.StructField("stock", T.LongType()),
+])
+
+CUSTOMERS_FILE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("segment", T.StringType()),
+])
+
+SALES_FILE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("date", T.TimestampNTZType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("total_amount", T.DoubleType()),
+])
+
 # The common sales schema every loader conforms to.
 TRANSACTIONS = T.StructType([
     T.StructField("transaction_id", T.LongType()),

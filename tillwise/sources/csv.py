@@ -10,6 +10,8 @@ Columns are matched by their header names, in any order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "\\N",
     "multiLine": "true",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,17 +34,17 @@ CSV_OPTIONS = {
 
 
 def read_by_header(spark: SparkSession, path: str, schema: T.StructType,
-                   options: dict[str, str]) -> DataFrame:
+                   options: dict[str, str], optional: Sequence[str] = ()) -> DataFrame:
     """Header CSV files with the columns of ``schema``, found by name.
 
-    A missing column is an error, and so is a file whose header differs from
+    A missing column that is not ``optional`` is an error, and so is a file whose header differs from
     the others. Columns that ``schema`` does not name are kept as text.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"CSV table not found: {path}")
     reader = spark.read.options(**options).option("header", "true").option("enforceSchema", "false")
     header = reader.csv(path).columns
-    missing = [name for name in schema.names if name not in header]
+    missing = [name for name in schema.names if name not in header and name not in optional]
     if missing:
         raise ValueError(f"columns missing in {path}: {', '.join(missing)}")
     return reader.schema(T.StructType([
@@ -62,9 +64,13 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV written by :func:`write_csv_table` with an explicit schema."""
-    out = read_by_header(spark, path, schema, CSV_OPTIONS | {"mode": "FAILFAST"}).select(
-        *schema.names)
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
+                   optional: Sequence[str] = ()) -> DataFrame:
+    """Read a header CSV written by :func:`write_csv_table` with an explicit schema.
+
+    Columns named ``optional`` are left out when the file has none.
+    """
+    out = read_by_header(spark, path, schema, CSV_OPTIONS | {"mode": "FAILFAST"}, optional)
+    out = out.select(*[name for name in schema.names if name in out.columns])
     return out.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), F.substring(
         F.col(c), 2, 2**31 - 1)).otherwise(F.col(c)) for c in _texts(out)})
