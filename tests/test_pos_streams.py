@@ -1,6 +1,7 @@
 """Checkouts, stock, carts, scans and the streaming store on hand-built rows."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -191,6 +192,30 @@ def test_process_checkouts_is_idempotent(spark, scratch):
     assert rejects.filter("reason = 'unknown_product'").count() == 1
 
 
+def test_a_later_run_reads_only_its_own_days(spark, scratch):
+    from tillwise.plans.pos import run_process_checkouts
+    body = '{"items": [{"product_id": 1, "quantity": 2, "price": 1.5}]}'
+    days = [D(2026, 1, 5), D(2026, 1, 6), D(2026, 1, 7)]
+    history = spark.createDataFrame([(41, 1, 1, days[1], 1, 1.0), (7, 1, 1, None, 1, 1.0)], PURCHASES)
+    batches = [[(1, days[0], body), (2, days[1], body)], [(3, days[1], body), (2, days[1], body)],
+               [(4, days[2], body)]]
+
+    def run(rows):
+        return {(r["transaction_id"], r["checkout_id"]) for r in run_process_checkouts(
+            spark, spark.createDataFrame(rows, CHECKOUTS), catalogue(spark), history, scratch).collect()}
+
+    assert run(batches[0]) == {(42, 1), (43, 2)}
+    # an unreadable file on a day that the next batches do not name
+    (first,) = [f for f in os.listdir(f"{scratch}/transactions/checkout_day=2026-01-05") if f.endswith(".parquet")]
+    with open(f"{scratch}/transactions/checkout_day=2026-01-05/{first}", "r+b") as file:
+        file.truncate(0)
+    os.remove(f"{scratch}/transactions/checkout_day=2026-01-05/.{first}.crc")
+    assert run(batches[1]) == {(43, 2), (44, 3)}
+    assert run(batches[2]) == {(45, 4)}
+    stock = {r["product_id"]: r["stock"] for r in spark.read.parquet(scratch + "/products").collect()}
+    assert stock[1] == 10 - 4 * 2
+
+
 def test_late_settings_land_by_event_time(spark, scratch):
     # each file arrives as its own micro-batch: settings and sales out of time order
     settings = [[(1, D(2026, 1, 1, 9), 1, 10)], [(2, D(2026, 1, 1, 9, 30), 1, 20)],

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.operators import pos
 from tillwise.operators.sales import conform_purchases
+from tillwise.schemas import MONEY
 from tillwise.session import scratch_tables, store_for
 from tillwise.sources.tables import path_exists, read_table
 
@@ -82,48 +84,82 @@ def resolve_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.resolve_scans(_t(spark, tables_dir, "scans"), _t(spark, tables_dir, "products"))
 
 
-SALE_COLUMNS = ["transaction_id", "checkout_id", "line_no", "customer_id", "product_id", "ts",
-                "quantity", "amount"]
+# The transactions table, partitioned by checkout day; the sales history has no checkouts.
+SALES_LEDGER = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("checkout_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("amount", MONEY),
+    T.StructField("checkout_day", T.DateType()),
+])
+
+
+def _start_ledger(purchases: DataFrame, out: str) -> None:
+    """Start the transactions table with the sales history, and note its largest id."""
+    spark = purchases.sparkSession
+    history = conform_purchases(purchases).select(
+        "transaction_id", F.lit(None).cast("long").alias("checkout_id"),
+        F.lit(None).cast("int").alias("line_no"), "customer_id", "product_id", "ts", "quantity",
+        "amount", F.lit(None).cast("date").alias("checkout_day"))
+    last = pos.next_transaction_id(purchases) - 1
+    spark.createDataFrame([(last,)], "last_id long").write.mode("overwrite").parquet(f"{out}/issued_ids")
+    history.write.mode("overwrite").partitionBy("checkout_day").parquet(f"{out}/transactions")
 
 
 def run_process_checkouts(spark: SparkSession, checkouts: DataFrame, products: DataFrame,
                           purchases: DataFrame, out_dir: str) -> DataFrame:
     """Whole checkout job against a store folder; reruns add nothing.
 
-    The store's transactions table starts as the conformed sales history.
-    The job writes malformed and rejected requests (with reasons), appends
-    the sale lines of accepted carts not yet recorded (keyed by checkout and
-    line, ids continuing after the largest stored id), and rewrites product
-    stock as the catalogue stock minus all recorded checkout sales, so stock
-    never drifts on a rerun. Returns the sale rows recorded for these
-    checkouts.
+    The store's transactions table starts as the conformed sales history, to which
+    sales are added in partitions by checkout day. A run reads only the days of its
+    own checkouts. It writes
+    malformed and rejected requests (with reasons), appends the sale lines of
+    accepted carts not yet recorded (keyed by checkout and line), and sums the
+    units of these days again. Product stock is the catalogue stock minus the sums
+    of all days, so it never drifts. Ids are reserved before they are used, so a
+    run that breaks off never leads to an id being given out twice. Returns the
+    sale rows recorded for these checkouts.
     """
     out = out_dir.rstrip("/")
-    tx_path = f"{out}/transactions"
+    tx_path, sums_path = f"{out}/transactions", f"{out}/units_by_day"
     if not path_exists(spark, f"{tx_path}/_SUCCESS"):
-        history = conform_purchases(purchases).select(
-            "transaction_id", F.lit(None).cast("long").alias("checkout_id"),
-            F.lit(None).cast("int").alias("line_no"), "customer_id", "product_id", "ts",
-            "quantity", "amount")
-        history.write.mode("overwrite").parquet(tx_path)
+        _start_ledger(purchases, out)
     parsed = pos.parse_checkouts(checkouts).persist()
     pos.rejects_of(parsed, products).write.mode("overwrite").parquet(f"{out}/rejects")
     lines = pos.split_accepted(pos.checkout_lines(parsed), products)[0].select(
         "checkout_id", "line_no", "customer_id", "product_id", "ts", "quantity", "amount")
-    recorded = spark.read.parquet(tx_path)
-    fresh = lines.join(recorded.filter(F.col("checkout_id").isNotNull())
-                       .select("checkout_id", "line_no"), ["checkout_id", "line_no"], "left_anti")
-    if not fresh.isEmpty():
+    days = [r[0] for r in parsed.select(F.to_date("created_at")).distinct().collect()]
+
+    def recorded() -> DataFrame:
+        return spark.read.schema(SALES_LEDGER).parquet(tx_path).where(
+            F.col("checkout_day").isin(days))
+
+    fresh = lines.join(recorded().select("checkout_id", "line_no"), ["checkout_id", "line_no"],
+                       "left_anti").persist()
+    n = fresh.count()
+    if n:
+        last = spark.read.parquet(f"{out}/issued_ids").agg(F.max("last_id")).first()[0]
+        spark.createDataFrame([(last + n,)], "last_id long").write.mode("append").parquet(
+            f"{out}/issued_ids")
         with scratch_tables(spark):
-            numbered = pos.number_sales(fresh, pos.next_transaction_id(recorded))
-            numbered.select(*SALE_COLUMNS).write.mode("append").parquet(tx_path)
+            numbered = pos.number_sales(fresh, last + 1).withColumn(
+                "checkout_day", F.to_date("ts"))
+            numbered.select(*SALES_LEDGER.names).write.mode("append").partitionBy(
+                "checkout_day").parquet(tx_path)
+    fresh.unpersist()
     parsed.unpersist()
-    sold = spark.read.parquet(tx_path).filter(F.col("checkout_id").isNotNull())
-    stock = pos.deduct_stock(products, sold)
-    stock.write.mode("overwrite").parquet(f"{out}/products_next")
+    recorded().groupBy("checkout_day", "product_id").agg(F.sum("quantity").alias("quantity")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("checkout_day").parquet(
+        sums_path)
+    sold = spark.read.schema("product_id long, quantity long, checkout_day date").parquet(sums_path)
+    pos.deduct_stock(products, sold).write.mode("overwrite").parquet(f"{out}/products_next")
     spark.read.parquet(f"{out}/products_next").write.mode("overwrite").parquet(f"{out}/products")
     mine = checkouts.select("checkout_id").distinct()
-    return sold.join(mine, "checkout_id", "left_semi").select(*SALE_COLUMNS)
+    return recorded().join(mine, "checkout_id", "left_semi").select(*SALES_LEDGER.names[:-1])
 
 
 def process_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
