@@ -2,8 +2,10 @@
 
 Markup is cut into blocks at block-level tags. The first pass decides what it
 can: blocks of menus, headers, footers, sidebars, forms, adverts, notices and
-comments are boilerplate, as are blocks dense in links; blocks inside the
-page's article, and long blocks with many stop words, are content. The second
+comments are boilerplate, as are blocks dense in links outside the page's article;
+blocks inside it, and long blocks with many stop words, are content. Names such as
+``share`` or ``ad-hoc`` may also mark parts of an article; there, stop words, length
+and links decide. The second
 pass gives ambiguous, mostly short, blocks the label of their nearest decided
 neighbours.
 
@@ -59,6 +61,10 @@ copyright disclaimer footer gdpr login masthead menu modal nav navbar navigation
 pager pagination popup promo promoted promotion recommended related share sharing sidebar signup
 social sponsor sponsored subscribe teaser toolbar widget
 """.split())
+# Of these, the ones that also name parts of articles.
+LOOSE_NAMES = frozenset("""
+alert banner disclaimer notice promotion recommended related share sharing social teaser
+""".split())
 COMMENT_NAMES = frozenset("comment comments commentlist disqus discussion replies reply".split())
 _INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
@@ -80,12 +86,17 @@ class Block:
 
 
 def _place(tag: str, attributes: str, outer: str) -> str:
-    """Where the content of an element stands: comments, boilerplate, article or page."""
+    """Where the content of an element stands.
+
+    One of comments, boilerplate, article, page, or marked: inside the article, but
+    under a name that may stand for boilerplate.
+    """
     if outer == "comments" or tag in ("html", "body"):
         return outer
-    words = set()
+    words, names = set(), set()
     if attributes:
         for value in _NAMED.findall(attributes):
+            names.update(value.lower().strip("\"'").split())
             words.update(_NAME_WORD.findall(value.lower()))
     if words & COMMENT_NAMES:
         return "comments"
@@ -93,7 +104,11 @@ def _place(tag: str, attributes: str, outer: str) -> str:
         return "article"
     if tag in BOILERPLATE_TAGS and not (tag == "header" and outer == "article"):
         return "boilerplate"
-    return "boilerplate" if words & BOILERPLATE_NAMES else outer
+    if not words & BOILERPLATE_NAMES:
+        return outer
+    if outer in ("article", "marked") and not names & (BOILERPLATE_NAMES - LOOSE_NAMES):
+        return "marked"
+    return "boilerplate"
 
 
 def page_blocks(page: str) -> list[tuple[str, float, str]]:
@@ -143,12 +158,16 @@ def first_pass(text: str, link_density: float, place: str, has_article: bool) ->
     """``content``, ``boilerplate`` or, when undecided, ``unclear``."""
     if place in ("comments", "boilerplate"):
         return "boilerplate"
-    if link_density > MAX_LINK_DENSITY:
-        return "unclear" if place == "article" and len(text) < SHORT_CHARS else "boilerplate"
-    if has_article:
-        return "content" if place == "article" else "boilerplate"
+    if place == "article":
+        linked = link_density > MAX_LINK_DENSITY
+        return "unclear" if linked and len(text) < SHORT_CHARS else "content"
+    if link_density > MAX_LINK_DENSITY or (has_article and place == "page"):
+        return "boilerplate"
     words = text.lower().split()
     density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if place == "marked":
+        long = len(text) >= SHORT_CHARS
+        return "content" if long and density >= STOPWORDS_LOW else "boilerplate"
     if len(text) >= SHORT_CHARS and density >= STOPWORDS_HIGH:
         return "content"
     if len(text) >= LONG_CHARS:
@@ -175,8 +194,7 @@ def second_pass(labels: list[str]) -> list[str]:
 def extract_text(page: str | None) -> str:
     """The main text of one page: content blocks joined by one space."""
     blocks = page_blocks(page or "")
-    has_article = any(place == "article" and density <= MAX_LINK_DENSITY
-                      for _, density, place in blocks)
+    has_article = any(place == "article" for _, _, place in blocks)
     labels = second_pass([first_pass(*b, has_article) for b in blocks])
     return " ".join(text for (text, _, _), label in zip(blocks, labels) if label == "content")
 

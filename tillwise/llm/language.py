@@ -3,7 +3,7 @@
 A text is the mean of the embeddings of its subwords (runs of three and four
 bytes of lower-cased text, hashed to ``BUCKETS`` rows); a linear softmax over
 that mean gives the language. Embeddings and softmax are trained together by
-stochastic gradient descent on at most ``TRAIN_ROWS`` labelled rows. Scores are
+stochastic gradient descent on about ``TRAIN_ROWS`` labelled rows. Scores are
 calibrated on rows kept out of the fit, and a score below the threshold found
 there rejects a text.
 
@@ -32,6 +32,7 @@ BATCH = 64
 REJECT_SHARE = 0.002
 UNKNOWN = "und"
 
+# Letters, and numbers that are no digits.
 _LETTER = re.compile(r"[^\W\d_]")
 # ASCII digits, punctuation and control characters separate words.
 _PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -39,6 +40,11 @@ _PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _CHUNK = 1 << 21
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; fractions and the like are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed subwords of all texts, one after another, and each text's number of them."""
     parts = [b" " + b" ".join(t.lower().encode("utf-8", "replace").translate(_PLAIN).split())
@@ -70,7 +76,7 @@ class LanguageModel:
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         lang = np.full(len(texts), UNKNOWN, dtype=object)
         score = np.zeros(len(texts))
-        rows = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        rows = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         at = 0
         while at < len(rows):
             to, size = at, 0
@@ -151,7 +157,10 @@ def calibrate(model: LanguageModel, logits: np.ndarray, label: np.ndarray) -> No
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        key: str = "doc_id", rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` labelled rows, chosen by a hash of ``key``, evenly by language.
+    """Train on about ``rows`` labelled rows, chosen by a hash of ``key``, evenly by language.
+
+    The hash alone decides, so the same table gives the same model. Should ``key``
+    not tell rows apart, a tenth more is the most that is taken.
 
     Executors turn whole texts into subword shares; only those reach the driver.
     """
@@ -163,13 +172,13 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         return train([])
     each = max(1, rows // len(counts))
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
-    chosen = known.where(F.col("at") < share[F.col("lang")]).select("lang", "text").limit(rows)
+    chosen = known.where(F.col("at") < share[F.col("lang")]).select("lang", "text").limit(rows + rows // 10)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for language, body in zip(batch["lang"], batch["text"]):
-                if _LETTER.search(body):
+                if has_letter(body):
                     found = np.bincount(subwords([body])[0], minlength=BUCKETS)
                     ids = np.flatnonzero(found)
                     out.append((language, ids.astype("<u2").tobytes(),
