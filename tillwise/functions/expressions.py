@@ -15,8 +15,8 @@ from tillwise.schemas import MONEY
 _ISO_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _US_TS = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
-# White space skipped before a barcode's leading integer (ASCII space, tab, LF, VT, FF, CR).
-_LEADING_INT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)"
+# A leading integer behind white space of any script.
+_LEADING_INT = r"^[\s\x0B\x85\p{Z}]*([+-]?[0-9]+)"
 
 
 def _int_at(s: Column, pos: int, length: int) -> Column:
@@ -83,7 +83,7 @@ def unit_hash(*parts: Column) -> Column:
 def leading_integer(col: Column | str) -> Column:
     """Leading integer of a text: optional sign, ASCII digits; null if none.
 
-    Leading ASCII white space is skipped, trailing text is ignored; values
+    Leading white space is skipped, trailing text is ignored; values
     beyond the long range are null.
     """
     c = F.col(col) if isinstance(col, str) else col

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import epoch_micros, monday_weekday, unit_hash
-from tillwise.operators.ids import dense_ids
 from tillwise.operators.sales import enrich_sales
 from tillwise.session import materialize
 
@@ -110,8 +109,8 @@ def fit_encoder(rows: DataFrame, column: str = "category") -> DataFrame:
     """Codes 0 to n - 1 for the distinct values of ``column`` in code-point order."""
     values = rows.select(F.col(column).alias("category")).filter(
         F.col("category").isNotNull()).distinct()
-    return dense_ids(values, ["category"], "code", start=0).select(
-        "category", F.col("code").cast("int").alias("code"))
+    # a shop has few categories, so one task numbers them
+    return values.select("category", (F.row_number().over(Window.orderBy("category")) - 1).alias("code"))
 
 
 def encode(rows: DataFrame, codes: DataFrame, column: str = "category",
@@ -139,7 +138,8 @@ def training_rows(purchases: DataFrame, products: DataFrame, grain: str = "times
 def training_set(purchases: DataFrame, products: DataFrame, grain: str = "timestamp",
                  include_current: bool = True) -> tuple[DataFrame, DataFrame]:
     """The training rows with ``category_encoded`` and the fitted codes."""
-    rows = training_rows(purchases, products, grain, include_current)
+    # the codes and the rows themselves both need the features
+    rows = materialize(training_rows(purchases, products, grain, include_current), "features")
     codes = fit_encoder(rows)
     out = encode(rows, codes).select("product_id", "ts", "base_price", "category_encoded",
                                      "day_of_week", "month", "lag_1", "lag_7", "rolling_mean_3",

@@ -70,9 +70,13 @@ def recent_transactions(spark: SparkSession, tables_dir: str, n: int = 50000) ->
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each ETL and load stage."""
-    typed, clean, products, customers, tx = _built(spark, tables_dir)
-    raw = read_table(spark, tables_dir, "invoice_lines")
-    return etl.load_audit(raw, typed, clean, products, customers, tx,
+    typed = _typed(spark, tables_dir)
+    clean = etl.clean_invoices(typed)
+    # every code and customer of a clean line gets a dimension row, so none is built to be counted
+    coded = clean.where(F.col("stock_code").isNotNull())
+    return etl.load_audit(read_table(spark, tables_dir, "invoice_lines"), typed, clean,
+                          coded.select("stock_code").distinct(),
+                          clean.select("customer_id").distinct(), coded,
                           read_table(spark, tables_dir, "purchases"),
                           read_table(spark, tables_dir, "products"),
                           read_table(spark, tables_dir, "customers"))
