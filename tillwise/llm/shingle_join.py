@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -38,7 +39,10 @@ from tillwise.session import materialize
 SIZE = 5
 SIMILARITY = 0.75
 # Counters of the shingle frequency sketch; only the order of prefixes depends on it.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
+# Equal parts in which counters are added up, and tasks whose counters are added at once.
+COUNTER_PARTS = 256
+ADDED_TASKS = 512
 # Cost of verifying a candidate, in postings read.
 VERIFY_COST = 50
 # Sets of a family that one task compares with as many others.
@@ -48,7 +52,7 @@ FILTER_SLOTS = 1 << 22
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(44)).astype(np.int64) % COUNTERS
+    return (tokens >> np.uint64(42)).astype(np.int64)
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -91,25 +95,44 @@ def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     Both come from one pass over all texts; the counters have a fixed size.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
             found = [shingles(word_hashes(t or ""), size) for t in batch["text"]]
             if any(map(len, found)):
-                total += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
+                slots, held = np.unique(_counter(np.concatenate(found)), return_counts=True)
+                total[slots] += held.astype(np.int32)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in found],
                 "node": pd.array([set_id(s) if len(s) else None for s in found], dtype="Int64"),
-                "slot": pd.array([None] * len(found), dtype="Int32")})
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"doc_id": pd.array([None] * len(at), dtype="Int64"), "n": total[at],
-                            "node": pd.array([None] * len(at), dtype="Int64"),
-                            "slot": pd.array(at, dtype="Int32")})
-
-    rows = materialize(docs.mapInPandas(read, "doc_id long, n long, node long, slot int"), "sets")
-    counts = rows.where(F.col("slot").isNotNull()).groupBy("slot").agg(F.sum("n").alias("n"))
-    sets = rows.where(F.col("slot").isNull()).select(
+                "task": 0, "counts": None})
+        nothing = pd.array([None] * COUNTER_PARTS, dtype="Int64")
+        if total.any():
+            yield pd.DataFrame({"doc_id": nothing, "n": np.arange(COUNTER_PARTS), "node": nothing,
+                                "task": TaskContext.get().partitionId(), "counts": [p.tobytes() for p in np.split(total, COUNTER_PARTS)]})
+
+    rows = materialize(docs.mapInPandas(read, "doc_id long, n long, node long, task long, counts binary"), "sets")
+    sets = rows.where(F.col("counts").isNull()).select(
         "doc_id", F.col("n").alias("n_shingles"), "node")
-    return sets, gather_slots(counts, COUNTERS, np.int64)
+    return sets, add_counters(rows.where(F.col("counts").isNotNull()).select(
+        "n", "task", "counts"))
+
+
+def add_counters(parts: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counters; ``n`` numbers their parts."""
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, dtype=np.int32) for counts in part["counts"])
+        return pd.DataFrame({"n": part["n"].iloc[:1], "task": part["task"].iloc[:1] // ADDED_TASKS,
+                             "counts": [total.tobytes()]})
+
+    tasks = (parts.agg(F.max("task")).first()[0] or 0) + 1
+    while tasks > 1:
+        parts = parts.groupBy("n", F.floor(F.col("task") / ADDED_TASKS)).applyInPandas(
+            add, "n long, task long, counts binary")
+        tasks = -(-tasks // ADDED_TASKS)
+    total = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), dtype=np.int32)
+    for row in parts.toLocalIterator():
+        total[row["n"]] = np.frombuffer(row["counts"], dtype=np.int32)
+    return total.reshape(-1)
 
 
 def gather_slots(rows: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -131,9 +154,10 @@ def gather_slots(rows: DataFrame, size: int, kind: type) -> np.ndarray:
 
 def prefix_postings(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """A row per prefix shingle of every distinct set in ``docs``."""
-    # what a counter holds by chance says nothing about one shingle
-    extra = np.maximum(1, counts - int(2 * counts.mean()))
-    shared = docs.sparkSession.sparkContext.broadcast(extra.astype(np.int32))
+    # what a counter holds by chance, three deviations included, says nothing about one shingle
+    usual = float(np.median(counts))
+    extra = np.clip(counts - int(usual + 3 * usual ** 0.5), 1, np.iinfo(np.uint16).max)
+    shared = docs.sparkSession.sparkContext.broadcast(extra.astype(np.uint16))
 
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
