@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import leading_integer
+from tillwise.operators import stock_history
 from tillwise.operators.ids import dense_ids
 from tillwise.schemas import MONEY
 
@@ -432,3 +433,6 @@ FROM accepted GROUP BY 1"""
 
 REJECTED_STOCK_UPDATES_SQL = """
 SELECT * FROM stock_updates WHERE product_id NOT IN (SELECT product_id FROM products)"""
+
+AUDIT_STOCK_COUNTS_SQL = "WITH" + CHECKOUTS_SQL + stock_history.AUDIT_STOCK_COUNTS_SQL
+STOCKOUTS_SQL = "WITH" + CHECKOUTS_SQL + stock_history.STOCKOUTS_SQL

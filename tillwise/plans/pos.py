@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.operators import pos
+from tillwise.operators import pos, stock_history
 from tillwise.operators.sales import conform_purchases
 from tillwise.schemas import MONEY
 from tillwise.session import scratch_tables, store_for
@@ -173,3 +173,19 @@ def process_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock settings naming a product that is not in the catalogue."""
     return pos.set_stock(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "stock_updates"))[1]
+
+
+def audit_stock_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that stock counts found missing or too many."""
+    return stock_history.audit_stock_counts(*_stock_tables(spark, tables_dir))
+
+
+def stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product was sold out."""
+    return stock_history.stockouts(*_stock_tables(spark, tables_dir))
+
+
+def _stock_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    products = _t(spark, tables_dir, "products")
+    return products, _t(spark, tables_dir, "stock_updates"), pos.accepted_lines(
+        _t(spark, tables_dir, "checkouts"), products)
