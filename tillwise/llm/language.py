@@ -37,7 +37,7 @@ _LETTER = re.compile(r"[^\W\d_]")
 # ASCII digits, punctuation and control characters separate words.
 _PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 # Texts handled at once, in bytes; bounds the working arrays.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 18
 
 
 def has_letter(text: str) -> bool:

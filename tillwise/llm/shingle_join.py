@@ -98,8 +98,8 @@ def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
         total = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
             found = [shingles(word_hashes(t or ""), size) for t in batch["text"]]
-            if any(map(len, found)):
-                slots, held = np.unique(_counter(np.concatenate(found)), return_counts=True)
+            for k in range(0, len(found), 500):
+                slots, held = np.unique(_counter(np.concatenate(found[k:k + 500])), return_counts=True)
                 total[slots] += held.astype(np.int32)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in found],
