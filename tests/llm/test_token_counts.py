@@ -28,11 +28,11 @@ def vocabulary(name):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_counts_equal_whole_encoding(name):
-    texts = random_texts(12_000, 5)
+    texts, tokenizer = random_texts(12_000, 5), load_tokenizer(vocabulary(name))
     whole = Tokenizer.from_str(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
     got = [0] * len(texts)
     for rows, parts in batches(texts, size=9):
-        for row, n in zip(rows, batch_lengths(load_tokenizer(vocabulary(name)), parts)):
+        for row, n in zip(rows, batch_lengths(tokenizer, parts)):
             got[row] += n
     assert got == [len(e) for e in whole]
 

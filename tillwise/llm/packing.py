@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -53,7 +54,7 @@ class TextEncoder:
 
     def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.vocabulary = vocabulary
         self.added = [t["content"] for t in model.get("added_tokens", [])]
         byte = _byte_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items()
@@ -63,6 +64,11 @@ class TextEncoder:
                               special_tokens={}).encode_ordinary
             for space in (r"|\s+", r"|\s+(?!\S)|\s+"))
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer, which few texts need."""
+        return Tokenizer.from_str(self.vocabulary)
+
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of ``text``."""
         if any(t in text for t in self.added):

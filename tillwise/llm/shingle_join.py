@@ -39,7 +39,7 @@ from tillwise.session import materialize
 SIZE = 5
 SIMILARITY = 0.75
 # Counters of the shingle frequency sketch; only the order of prefixes depends on it.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 # Equal parts in which counters are added up, and tasks whose counters are added at once.
 COUNTER_PARTS = 256
 ADDED_TASKS = 512
@@ -52,7 +52,7 @@ FILTER_SLOTS = 1 << 22
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(42)).astype(np.int64)
+    return (tokens >> np.uint64(43)).astype(np.int64)
 
 
 def set_id(tokens: np.ndarray) -> int:
