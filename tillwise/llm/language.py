@@ -172,25 +172,26 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         return train([])
     each = max(1, rows // len(counts))
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
-    chosen = known.where(F.col("at") < share[F.col("lang")]).select("lang", "text").limit(rows + rows // 10)
+    chosen = known.where(F.col("at") < share[F.col("lang")]).limit(rows + rows // 10)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for language, body in zip(batch["lang"], batch["text"]):
+            for language, body, at in zip(batch["lang"], batch["text"], batch["at"]):
                 if has_letter(body):
                     found = np.bincount(subwords([body])[0], minlength=BUCKETS)
                     ids = np.flatnonzero(found)
-                    out.append((language, ids.astype("<u2").tobytes(),
+                    out.append((language, at, ids.astype("<u2").tobytes(),
                                 (found[ids] / found.sum()).astype("<f4").tobytes()))
-            yield pd.DataFrame(out, columns=["lang", "ids", "shares"])
-
-    # the driver keeps the sample in a few Arrow buffers, not in thousands of row objects
-    found = chosen.mapInPandas(count, "lang string, ids binary, shares binary").toArrow().sort_by(
-        [(name, "ascending") for name in ("lang", "ids", "shares")])
-    return train([(language.as_py(), np.frombuffer(ids.as_buffer(), "<u2"),
-                   np.frombuffer(shares.as_buffer(), "<f4"))
-                  for language, ids, shares in zip(*found.columns)])
+            yield pd.DataFrame(out, columns=["lang", "at", "ids", "shares"])
+
+    # the driver keeps the sample in a few Arrow buffers, not in thousands of row objects,
+    # and reads it in the order of the hashes, which no task order can change
+    found = chosen.mapInPandas(count, "lang string, at double, ids binary, shares binary").toArrow()
+    learned = list(zip(found["at"].to_pylist(), found["lang"].to_pylist(), found["ids"], found["shares"]))
+    learned.sort(key=lambda row: row[:2])
+    return train([(language, np.frombuffer(ids.as_buffer(), "<u2"),
+                   np.frombuffer(shares.as_buffer(), "<f4")) for _, language, ids, shares in learned])
 
 
 def language_of(spark, model: LanguageModel):
