@@ -8,13 +8,13 @@ whole cart into one task.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.expressions import leading_integer
 from tillwise.operators import stock_history
+from tillwise.operators.carts import FAN_IN, fold_lines
 from tillwise.operators.ids import dense_ids
 from tillwise.schemas import MONEY
 
@@ -194,78 +194,16 @@ def stock_ledger(products: DataFrame, updates: DataFrame, sales: DataFrame,
 
 
 # --- till carts -------------------------------------------------------------------
-#
-# Each cart event acts on a line's quantity q >= 0: add gives q + 1; inc gives
-# q + 1 only when q > 0; dec gives q - 1 only when q > 0. Every composition of
-# these has the form f(q) = q + d when q >= t, else c, stored as (t, d, c), and
-# the form is closed under composition. The final quantity is f(0).
 
-def _event_fn(action: Column) -> Column:
-    t = F.when(action == "add", F.lit(0)).otherwise(F.lit(1)).cast("long")
-    d = F.when(action == "dec", F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    return F.struct(t.alias("t"), d.alias("d"), F.lit(0).cast("long").alias("c"))
-
-
-def _then(f: Column, g: Column) -> Column:
-    """The function 'f, then g'."""
-    t = F.greatest(f["t"], g["t"] - f["d"])
-    g_of_c = F.when(f["c"] >= g["t"], f["c"] + g["d"]).otherwise(g["c"])
-    c = F.when(f["t"] > 0, g_of_c).otherwise(g["c"])
-    return F.struct(t.alias("t"), (f["d"] + g["d"]).alias("d"), c.alias("c"))
-
-
-def _identity() -> Column:
-    zero = F.lit(0).cast("long")
-    return F.struct(zero.alias("t"), zero.alias("d"), zero.alias("c"))
-
-
-def ordered_fold(elements: DataFrame, keys: list[str], seq: str, fn: str,
-                 span: int, fan_in: int = 1024) -> DataFrame:
-    """Compose ``fn`` per key in ``seq`` order, ``fan_in`` elements at a time.
-
-    ``seq`` must be unique per key and lie in ``[0, span)``. Level ``l``
-    groups elements by ``seq // fan_in**(l+1)``, so no group holds more than
-    ``fan_in`` elements however many a key has; after enough levels each key
-    has one element.
-    """
-    levels = max(1, math.ceil(math.log(max(span, 2)) / math.log(fan_in)))
-    cur = elements.select(*keys, F.col(seq).alias("_seq"), F.col(fn).alias("_fn"))
-    width = 1
-    for _ in range(levels):
-        width *= fan_in
-        grouped = cur.groupBy(*keys, F.floor(F.col("_seq") / F.lit(width)).alias("_chunk")).agg(
-            F.array_sort(F.collect_list(F.struct("_seq", "_fn"))).alias("_parts"))
-        cur = grouped.select(
-            *keys, (F.col("_chunk") * F.lit(width)).cast("long").alias("_seq"),
-            F.aggregate("_parts", _identity(), lambda acc, x: _then(acc, x["_fn"])).alias("_fn"))
-    return cur.select(*keys, F.col("_fn").alias(fn))
-
-
-def cart_state(cart_events: DataFrame, fan_in: int = 1024) -> DataFrame:
-    """The lines each cart finally holds after replaying its events.
+def cart_state(cart_events: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
+    """The lines each cart finally holds after replaying its events in the order of their ids.
 
     Only events after the cart's last ``clear`` count; ``inc`` and ``dec``
     act only on an existing line, which disappears at 0. Other actions and
     events without a product are ignored.
     """
-    ev = cart_events.filter(F.col("action").isin("add", "inc", "dec", "clear"))
-    clears = ev.filter(F.col("action") == "clear").groupBy("cart_id").agg(
-        F.max("event_id").alias("_last_clear"))
-    live = (ev.filter((F.col("action") != "clear") & F.col("product_id").isNotNull())
-            .join(clears, "cart_id", "left")
-            .filter(F.col("_last_clear").isNull() | (F.col("event_id") > F.col("_last_clear"))))
-    bounds = live.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return live.select("cart_id", "product_id",
-                           F.lit(0).cast("long").alias("quantity")).filter(F.lit(False))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    elements = live.select("cart_id", "product_id",
-                           (F.col("event_id") - F.lit(lo)).alias("seq"),
-                           _event_fn(F.col("action")).alias("fn"))
-    folded = ordered_fold(elements, ["cart_id", "product_id"], "seq", "fn", hi - lo + 1, fan_in)
-    qty = F.when(F.col("fn.t") == 0, F.col("fn.d")).otherwise(F.col("fn.c"))
-    return folded.select("cart_id", "product_id", qty.cast("long").alias("quantity")).filter(
-        F.col("quantity") > 0)
+    presses = cart_events.select("cart_id", "product_id", "action", F.col("event_id").alias("at"))
+    return fold_lines(presses, fan_in).drop("made")
 
 
 def cart_totals(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.operators import pos, stock_history
+from tillwise.operators import carts, pos, stock_history
 from tillwise.operators.sales import conform_purchases
 from tillwise.schemas import MONEY
 from tillwise.session import scratch_tables, store_for
@@ -84,6 +84,18 @@ def resolve_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos.resolve_scans(_t(spark, tables_dir, "scans"), _t(spark, tables_dir, "products"))
 
 
+def build_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn till presses and scans into carts, and write a checkout request for each of them."""
+    products = _t(spark, tables_dir, "products")
+    hits = pos.resolve_scans(_t(spark, tables_dir, "scans"), products)
+    out = store_for(spark, tables_dir, "build_checkouts")
+    carts.checkout_lines_of_carts(_t(spark, tables_dir, "cart_events"), hits, products).write.mode(
+        "overwrite").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    carts.checkout_requests(lines).write.mode("overwrite").parquet(f"{out}/checkouts")
+    return lines
+
+
 # The transactions table, partitioned by checkout day; the sales history has no checkouts.
 SALES_LEDGER = T.StructType([
     T.StructField("transaction_id", T.LongType()),
