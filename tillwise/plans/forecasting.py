@@ -17,6 +17,7 @@ from tillwise.operators import features as feat
 from tillwise.operators import forecasting as fc
 from tillwise.operators import weekly
 from tillwise.operators.dashboard import latest_sale_day
+from tillwise.operators.ranges import DemandRanges
 from tillwise.plans.bundle import (BundleStore, load_forecaster, load_segmentation,
                                    save_forecaster, save_segmentation)
 from tillwise.plans.segmentation import bundle_store, live_segmentation
@@ -189,6 +190,28 @@ def reorder_report_with_history(spark: SparkSession, tables_dir: str) -> DataFra
     return fc.reorder_report_with_history(pr, feat.serving_features(p, pr, codes), model)
 
 
+def forecast_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range forecast for every held-out row, learned from the other training rows.
+
+    Also writes the range of every product's next sale, and the share of held-out
+    quantities that lie in their range.
+    """
+    p, pr = _pp(spark, tables_dir)
+    rows, codes = feat.training_set(p, pr, "timestamp", False)
+    split = feat.holdout_split(rows)
+    ranges = DemandRanges(split.where(~F.col("is_test")))
+    out = store_for(spark, tables_dir, "forecast_range")
+    ranges.of(split.where("is_test")).select("product_id", "ts", "quantity", "low", "high").write.mode(
+        "overwrite").parquet(f"{out}/holdout")
+    held_out = spark.read.parquet(f"{out}/holdout")
+    held_out.agg(F.count("*").alias("n_rows"), F.avg(F.col("quantity").between(
+        F.col("low"), F.col("high")).cast("int")).alias("share_inside"), F.avg(
+        F.col("high") - F.col("low")).alias("mean_width")).write.mode("overwrite").parquet(f"{out}/report")
+    ranges.of(feat.serving_features(p, pr, codes)).select("product_id", "low", "high").write.mode(
+        "overwrite").parquet(f"{out}/next_sale")
+    return held_out
+
+
 def save_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the live models as one new bundle version and check what was saved.
 
