@@ -52,8 +52,7 @@ def stock_changes(products: DataFrame, updates: DataFrame, sales: DataFrame) ->
         sold.join(known, "product_id", "left_semi").select(
             "product_id", "ts", nothing, "sold", nothing))
     # read several times below, so the checkouts are parsed once
-    rows = materialize(rows, "changes")
-    rows.withColumns({
+    rows = materialize(rows, "changes").withColumns({
         "hour": F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"),
         "place": F.struct("ts", F.col("counted").isNotNull().alias("is_count"), "update_id")})
     order = Window.partitionBy(*_HOUR).orderBy("place")
