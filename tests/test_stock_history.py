@@ -22,3 +22,9 @@ def test_counts_are_set_against_the_sales_since_the_count_before(spark):
     got = stock_history.audit_stock_counts(*stock_tables(spark)).orderBy("update_id").collect()
     assert [tuple(r) for r in got] == [(1, 1, D(2026, 1, 1, 10, 30), 0, 4, 4, 8.0),
                                        (2, 1, D(2026, 1, 2, 9), 0, 6, 6, 12.0)]
+
+
+def test_sold_out_times_run_across_hours(spark):
+    got = stock_history.stockouts(*stock_tables(spark)).orderBy("product_id", "number").collect()
+    assert [tuple(r) for r in got] == [(1, 1, D(2026, 1, 1, 23), D(2026, 1, 2, 9), 0),
+                                       (2, 1, None, None, 0)]
