@@ -1,5 +1,9 @@
 """Model fits and silhouettes hold little at once, however the rows arrive."""
 
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tillwise.operators import segmentation
@@ -20,3 +24,16 @@ def test_few_customers_are_clustered_in_few_tasks(spark, monkeypatch):
             segmentation.Z_COLUMNS + ["monetary"])])
     segmentation.fit_clusters(rows, rows, restarts=2)
     assert seen == [1, 1]
+
+
+def test_distances_are_summed_in_little_memory():
+    n = 3000
+    place = np.arange(n, dtype="float64")
+    anchors = pd.DataFrame({"anchor_id": np.arange(n), "ax": place, "ay": 0.0, "az": 0.0})
+    points = pd.DataFrame({"pcluster": np.arange(n) % 2, "px": place, "py": 0.0, "pz": 0.0})
+    tracemalloc.start()
+    sums = segmentation._block_sums(anchors, points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.groupby("anchor_id")["dist_sum"].sum()[0] == n * (n - 1) / 2
+    assert peak < 20_000_000
