@@ -37,3 +37,9 @@ def test_distances_are_summed_in_little_memory():
     tracemalloc.stop()
     assert sums.groupby("anchor_id")["dist_sum"].sum()[0] == n * (n - 1) / 2
     assert peak < 20_000_000
+
+
+def test_exact_silhouette_sends_each_customer_few_times():
+    assert segmentation._blocks(2_400_000, 2000, 12) == 48
+    assert segmentation._blocks(40_000, 2000, 12) == 7
+    assert segmentation._blocks(0, 2000, 12) == 1
