@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tillwise.operators import segmentation
+from tillwise.operators import forecasting, segmentation
+from tillwise.operators.features import FEATURES, TARGET
 
 
 def recorded_partitions(monkeypatch, estimator):
@@ -43,3 +44,11 @@ def test_exact_silhouette_sends_each_customer_few_times():
     assert segmentation._blocks(2_400_000, 2000, 12) == 48
     assert segmentation._blocks(40_000, 2000, 12) == 7
     assert segmentation._blocks(0, 2000, 12) == 1
+
+
+def test_many_sales_are_learned_from_in_many_tasks(spark, monkeypatch):
+    seen = recorded_partitions(monkeypatch, forecasting.GBTRegressor)
+    rows = spark.range(0, 600_000, 1, 1).select(*[
+        (F.col("id") % (i + 2)).alias(c) for i, c in enumerate(FEATURES + [TARGET])])
+    forecasting.fit_forecaster(rows, trees=1, depth=1)
+    assert seen == [3]

@@ -12,6 +12,8 @@ rows per leaf keeps such outliers from being memorised.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from tillwise.operators.features import FEATURES, TARGET, encode
 # number, not a measure of the model.
 CONFIDENCE = 0.85
 REORDER_BUFFER = 5
+# Training rows that one task goes through for every level of every tree.
+TASK_ROWS = 250_000
 # History values used by the reorder report when sales are ignored.
 FIXED_HISTORY = {"day_of_week": 0, "month": 11, "lag_1": 5.0, "lag_7": 5.0, "rolling_mean_3": 5.0}
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -35,12 +39,22 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return vec.transform(cast).drop(*[f"_f_{c}" for c in FEATURES])
 
 
+def _spread(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``rows`` in enough partitions that none has to hold many more than ``task_rows``.
+
+    Compressed features take little room on disk, so a scan of them makes few,
+    long tasks. Every level of every tree is a pass over the rows.
+    """
+    wanted = math.ceil(rows.count() / task_rows)
+    return rows.repartition(wanted) if wanted > rows.rdd.getNumPartitions() else rows
+
+
 def fit_forecaster(train: DataFrame, trees: int = 100, depth: int = 5, learning_rate: float = 0.1,
                    seed: int = 42, max_bins: int = 32, min_rows_per_leaf: int = 10
                    ) -> GBTRegressionModel:
     """Gradient-boosted regression trees with squared loss on the eight features."""
-    data = _assembled(train.withColumn("_label", F.col(TARGET).cast("double"))).select(
-        "_features", "_label").persist()
+    data = _spread(_assembled(train.withColumn("_label", F.col(TARGET).cast("double"))).select(
+        "_features", "_label")).persist()
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction",
                        maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed,
                        lossType="squared", maxBins=max_bins,
