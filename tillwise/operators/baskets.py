@@ -7,6 +7,8 @@ the counts are shuffled. A very large invoice is dealt over several tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillwise.session import materialize
 
 # Products of one invoice that a task pairs with all others on it.
 BLOCK = 1_000
+# Pairs that one task counts before it hands their numbers on.
+TASK_PAIRS = 4_000_000
 
 
 def bought_together(clean: DataFrame, min_per_thousand: int = 1, block: int = BLOCK) -> DataFrame:
@@ -35,7 +39,12 @@ def bought_together(clean: DataFrame, min_per_thousand: int = 1, block: int = BL
         F.xxhash64("stock_code"), F.col("blocks")).alias("block"))
     others = frequent.select("invoice_no", F.col("stock_code").alias("also_bought"), F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    pairs = (own.join(others, ["invoice_no", "block"])
+    # a few lines make many pairs, so tasks are laid out by the pairs and not by the lines
+    sizes = frequent.groupBy("invoice_no").agg(F.count("*").alias("n"))
+    formed = sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    tasks = max(frequent.sparkSession.sparkContext.defaultParallelism, math.ceil(formed / TASK_PAIRS))
+    share = [tasks, "invoice_no", "block"]
+    pairs = (own.repartition(*share).join(others.repartition(*share), ["invoice_no", "block"])
              .where(F.col("stock_code") < F.col("also_bought"))
              .groupBy("stock_code", "also_bought").agg(F.count("*").alias("baskets"))
              .where(F.col("baskets") * 1000 >= min_per_thousand * total))
