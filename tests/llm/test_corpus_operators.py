@@ -149,6 +149,26 @@ def test_fixed_headers_and_footers_of_one_source_go(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {i: prose(i, 400) for i in range(40)}
 
 
+@pytest.mark.parametrize("own", [20, 40, 200, 2000])
+def test_shared_lines_go_whatever_part_of_the_text_they_are(spark, own):
+    fixed = [prose(900 + i, 10) for i in range(24)]
+    rows = [(i, "\n".join(fixed[:12] + [prose(i, own)] + fixed[12:]), "") for i in range(40)]
+    got = line_templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: prose(i, own) for i in range(40)}
+
+
+def test_edited_copies_keep_their_lines(spark):
+    # copies made up for the test, each with every thirtieth word replaced
+    words = prose(42, 600).split()
+    texts = []
+    for i in range(60):
+        own = [f"edit{i}" if j % 30 == i % 30 else w for j, w in enumerate(words)]
+        texts.append("\n".join(" ".join(own[j:j + 25]) for j in range(0, 600, 25)))
+    got = line_templates.drop_templates(spark.createDataFrame(
+        [(i, t, "") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
 def test_copies_do_not_shield_a_shared_line(spark):
     # edited copies made up for the test
     shared, body = prose(777, 12), [prose(500 + i, 25) for i in range(6)]

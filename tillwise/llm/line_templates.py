@@ -26,8 +26,8 @@ LEADING = 3
 LEAST_DOCUMENTS = 8
 # Share of fields that must hold the template's commonest token.
 LEAST_EQUAL = 0.7
-# Pieces of four words in a row that are kept to compare documents by.
-PIECES = 24
+# Share of its words that a document must have to itself to be unlike the others.
+OWN_SHARE = 0.05
 
 _BREAK = "\n"
 # A token with a digit, looked for at the start of tokens only.
@@ -53,38 +53,41 @@ def _count(line: Column, character: str) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(character), F.lit("")))
 
 
-def document_families(docs: DataFrame, key: str, text: str) -> DataFrame:
+def document_families(lines: DataFrame) -> DataFrame:
     """``key`` and ``family`` of documents that recur; copies and near copies mostly share one.
 
-    A document is a sample of its pieces, the same ones in every copy. The
-    documents that hold its middle piece, by rarity, tell how often its text
-    recurs as a whole. Its family is a piece that recurs about as often: shared
-    boilerplate is commoner than that, and the places where a copy was edited
-    are rarer. Documents whose middle piece is found nowhere else are left out.
+    A line recurs as often as the commonest of its ends does, so that an edit does not
+    make it new. A document recurs as a whole as often as the rarest ``OWN_SHARE`` of its
+    words, whatever else it shares with others. Its family is an end that recurs about
+    as often. Documents with that many words found nowhere else are left out.
     """
-    # every word is hashed once; pairs combine the numbers, and pieces are pairs of pairs
-    words = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.transform(F.split(
-        F.lower(text), r"[\s\p{Punct}]+"), lambda x: F.xxhash64(x)).alias("words"))
-    pairs = words.select("key", _combined("words", 1).alias("pairs"))
-    hashes = _combined("pairs", 2)
-    sample = materialize(pairs.select("key", F.slice(F.sort_array(F.array_distinct(
-        hashes)), 1, PIECES).alias("pieces")), "pieces")
-    pieces = sample.select("key", F.size("pieces").alias("total"), F.explode("pieces").alias("piece"))
-    shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    # pieces of one document only come first by rarity, so their number is enough
-    found = pieces.join(shared, "piece").groupBy("key", "total").agg(F.sort_array(F.collect_list(
-        F.struct("n", "piece"))).alias("pieces"))
-    middle = F.floor((F.col("total") - 1) / 2) - (F.col("total") - F.size("pieces"))
-    recurring = found.withColumn("at", middle.cast("int")).where(F.col("at") >= 0).withColumn(
-        "middle", F.get("pieces", F.col("at"))["n"])
+    ends = lines.select("key", "total", F.explode("lines").alias("line")).select(
+        "key", "total", "line.at", "line.words", F.explode("line.ends").alias("end"))
+    # a line that is repeated within a document counts once
+    once = lines.select(F.explode(F.array_distinct(F.flatten("lines.ends"))).alias("end"))
+    shared = once.groupBy("end").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    found = ends.join(shared, "end").groupBy("key", "total").agg(F.sort_array(F.collect_list(
+        F.struct("at", "n", "words", "end"))).alias("ends"))
+    # the last end of each line is its commonest one
+    commonest = F.filter("ends", lambda x, i: ~F.coalesce(
+        F.get("ends", i + 1)["at"] == x["at"], F.lit(False)))
+    found = found.withColumn("counts", F.sort_array(F.transform(
+        commonest, lambda x: F.struct(x["n"].alias("n"), x["words"].alias("words")))))
+    own = F.col("total") - F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x["words"])
+    least = OWN_SHARE * F.col("total")
+    start = F.struct(F.col("own").alias("words"), F.lit(0).cast("long").alias("n"))
+    recurring = found.withColumn("own", own).where(F.col("own") < least).withColumn(
+        "level", F.aggregate("counts", start, lambda s, x: F.when(s["words"] >= least, s).otherwise(
+            F.struct((s["words"] + x["words"]).alias("words"), x["n"].alias("n"))))["n"])
     return recurring.select("key", F.array_min(F.transform(F.filter(
-        "pieces", lambda x: (2 * x["n"] > F.col("middle")) & (2 * x["n"] <= 3 * F.col("middle"))),
-        lambda x: x["piece"])).alias("family"))
+        "ends", lambda x: (2 * x["n"] > F.col("level")) & (2 * x["n"] <= 3 * F.col("level"))),
+        lambda x: x["end"])).alias("family"))
 
 
-def _combined(numbers: str, ahead: int) -> Column:
-    """Each number of an array hashed with the one ``ahead`` places after it."""
-    return F.transform(numbers, lambda x, i: F.xxhash64(x, F.get(numbers, i + ahead)))
+def _ends(line: Column) -> Column:
+    """Hashes of the first and last words of a parsed line, four at a time."""
+    return F.array_distinct(F.array(*[F.xxhash64(F.substring_index(line[part], " ", n))
+                                      for part in ("first", "last") for n in (4, -4)]))
 
 
 def _boilerplate(key: str, rows: DataFrame) -> DataFrame:
@@ -93,26 +96,34 @@ def _boilerplate(key: str, rows: DataFrame) -> DataFrame:
         F.col("count") >= LEAST_DOCUMENTS).select(key)
 
 
-def line_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Row per non-empty line: document, position, template and leaf hashes."""
+def parsed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, its non-empty ``lines`` and their ``total`` of words.
+
+    A line has its position, template and leaf hashes, words and the hashes of its ends.
+    """
     lines = F.transform(_masked(F.split(F.col(text), _BREAK, -1)), lambda x, i: F.struct(
         i.alias("at"), x.alias("line")))
     lines = F.filter(lines, lambda x: x["line"] != "")
-    parsed = docs.select(F.col(key).alias("key"), lines.alias("lines"))
-    hashed = F.transform("lines", lambda x: F.struct(
+    # what is used several times is worked out once, in a transform of its own
+    lines = F.transform(lines, lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["line"]).alias("template"),
-        F.xxhash64(_count(x["line"], " "),
-                   F.substring_index(x["line"], " ", LEADING)).alias("leaf")))
-    rows = parsed.select("key", hashed.alias("lines"))
-    # explode would first parse every text twice more, to leave out those without lines
-    found = rows.select("key", F.explode_outer("lines").alias("line"))
-    return found.where(F.col("line").isNotNull()).select("key", "line.*")
+        (_count(x["line"], " ") + 1).cast("long").alias("words"),
+        F.substring_index(x["line"], " ", 8).alias("first"),
+        F.substring_index(x["line"], " ", -8).alias("last")))
+    parsed = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), lines.alias("lines"))
+    hashed = F.transform("lines", lambda x: F.struct(
+        x["at"].alias("at"), x["template"].alias("template"),
+        F.xxhash64(x["words"], F.substring_index(x["first"], " ", LEADING)).alias("leaf"),
+        x["words"].alias("words"), _ends(x).alias("ends")))
+    return materialize(parsed.select("key", hashed.alias("lines")), "parsed").withColumn(
+        "total", F.aggregate("lines", F.lit(0).cast("long"), lambda s, x: s + x["words"]))
 
 
 def generalised(docs: DataFrame, key: str, text: str, open_lines: DataFrame) -> DataFrame:
     """``key`` and ``at`` of lines that match their leaf's template field by field."""
-    wanted = open_lines.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct(
-        "at", "leaf"))).alias("leaves"))
+    # written first, so that a small table goes to the texts and not the texts to it
+    wanted = materialize(open_lines.groupBy("key").agg(F.map_from_entries(F.collect_set(
+        F.struct("at", "leaf"))).alias("leaves")), "open")
     texts = docs.select(F.col(key).alias("key"), F.split(F.col(text), _BREAK, -1).alias("lines"))
     fields = (texts.join(wanted, "key")
               .select("key", "lines", F.explode("leaves").alias("at", "leaf"))
@@ -130,8 +141,10 @@ def drop_templates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    dropped: str | None = None) -> DataFrame:
     """``docs`` without boilerplate lines; ``dropped`` names a column for their number."""
     # a document that does not recur is a family of its own
-    rows = materialize(line_rows(docs, key, text).join(
-        document_families(docs, key, text), "key", "left").withColumn(
+    parsed = parsed_lines(docs, key, text)
+    rows = parsed.select("key", F.explode("lines").alias("line")).select(
+        "key", "line.at", "line.template", "line.leaf")
+    rows = materialize(rows.join(document_families(parsed), "key", "left").withColumn(
         "family", F.coalesce("family", F.xxhash64("key"))), "lines")
     once = rows.dropDuplicates(["key", "template"])
     exact = rows.join(_boilerplate("template", once), "template").select("key", "at")
@@ -144,8 +157,8 @@ def drop_templates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     families = varied.join(rare.select("key", "at", "family"), ["key", "at"])
     varied = families.join(_boilerplate("leaf", families), "leaf").select("key", "at")
 
-    gone = exact.union(varied).groupBy(F.col("key").alias("_key")).agg(
-        F.collect_set("at").alias("_gone"))
+    gone = materialize(exact.union(varied).groupBy(F.col("key").alias("_key")).agg(
+        F.collect_set("at").alias("_gone")), "gone")
     joined = docs.join(gone, F.col(key) == F.col("_key"), "left")
     kept = F.array_join(F.transform(
         F.filter(F.transform(F.split(F.col(text), _BREAK, -1), lambda x, i: F.struct(
