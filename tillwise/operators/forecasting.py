@@ -1,75 +1,57 @@
 """Demand forecasting: boosted trees, holdout error, forecasts and reorders.
 
-One gradient-boosted regression model serves all products. MLlib's trees
-fit the negative gradient of the squared error, which is twice the
-residual, so the MLlib step size is half the usual learning rate: with
-``learning_rate=0.1`` each tree moves predictions by a tenth of the
-residual it fitted, as in the textbook definition. MLlib also gives its
-first tree full weight instead of starting from the mean, so a leaf holding
-a single extreme sale would predict that sale outright; a minimum of ten
-rows per leaf keeps such outliers from being memorised.
+One gradient-boosted regression model serves all products. A minimum of ten
+rows per leaf keeps single extreme sales from being memorised.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.boosting import BoostedTrees, GBTRegressor
 from tillwise.operators.features import FEATURES, TARGET, encode
 
 # Confidence attached to every forecast of a sold product. It is a fixed
 # number, not a measure of the model.
 CONFIDENCE = 0.85
 REORDER_BUFFER = 5
-# Training rows that one task goes through for every level of every tree.
+# Training rows that one task lays out for the fit.
 TASK_ROWS = 250_000
 # History values used by the reorder report when sales are ignored.
 FIXED_HISTORY = {"day_of_week": 0, "month": 11, "lag_1": 5.0, "lag_7": 5.0, "rolling_mean_3": 5.0}
 UNKNOWN_PRODUCT = "Unknown Product"
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
-    cast = rows.select("*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in FEATURES])
-    vec = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_features",
-                          handleInvalid="keep")
-    return vec.transform(cast).drop(*[f"_f_{c}" for c in FEATURES])
-
-
 def _spread(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """``rows`` in enough partitions that none has to hold many more than ``task_rows``.
 
     Compressed features take little room on disk, so a scan of them makes few,
-    long tasks. Every level of every tree is a pass over the rows.
+    long tasks.
     """
     wanted = math.ceil(rows.count() / task_rows)
     return rows.repartition(wanted) if wanted > rows.rdd.getNumPartitions() else rows
 
 
 def fit_forecaster(train: DataFrame, trees: int = 100, depth: int = 5, learning_rate: float = 0.1,
-                   seed: int = 42, max_bins: int = 32, min_rows_per_leaf: int = 10
-                   ) -> GBTRegressionModel:
-    """Gradient-boosted regression trees with squared loss on the eight features."""
-    data = _spread(_assembled(train.withColumn("_label", F.col(TARGET).cast("double"))).select(
-        "_features", "_label")).persist()
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction",
-                       maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed,
-                       lossType="squared", maxBins=max_bins,
-                       minInstancesPerNode=min_rows_per_leaf,
-                       # room for the split statistics of a whole tree level per pass
-                       maxMemoryInMB=1024)
+                   seed: int = 42, max_bins: int = 32, min_rows_per_leaf: int = 10) -> BoostedTrees:
+    """Gradient-boosted regression trees with squared loss on the eight features.
+
+    No step of the fit is random, so every ``seed`` gives the same model.
+    """
+    data = _spread(train.select(*[F.col(c).cast("double") for c in [*FEATURES, TARGET]])).persist()
+    gbt = GBTRegressor(FEATURES, TARGET, trees, depth, learning_rate, max_bins, min_rows_per_leaf)
     try:
         return gbt.fit(data)
     finally:
         data.unpersist()
 
 
-def predict(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+def predict(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """``rows`` with the unrounded ``prediction``."""
-    return model.transform(_assembled(rows)).drop("_features")
+    return rows.withColumn("prediction", model.predict(*[F.col(c).cast("double") for c in FEATURES]))
 
 
 def forecast_rmse(scored: DataFrame) -> DataFrame:
@@ -99,7 +81,7 @@ def demand_units(prediction) -> F.Column:
     return F.greatest(F.lit(0), F.bround(prediction, 0)).cast("long")
 
 
-def forecast_demand(products: DataFrame, serving: DataFrame, model: GBTRegressionModel) -> DataFrame:
+def forecast_demand(products: DataFrame, serving: DataFrame, model: BoostedTrees) -> DataFrame:
     """Next-sale forecast for every product (sold: model; never sold: 0)."""
     scored = predict(model, serving).select("product_id", "prediction")
     joined = products.select("product_id", "name").join(scored, "product_id", "left")
@@ -113,7 +95,7 @@ def forecast_demand(products: DataFrame, serving: DataFrame, model: GBTRegressio
 
 
 def forecast_what_if(scenarios: DataFrame, products: DataFrame, serving: DataFrame,
-                     model: GBTRegressionModel) -> DataFrame:
+                     model: BoostedTrees) -> DataFrame:
     """Forecast per price scenario with the base price replaced.
 
     A null or zero override keeps the base price; a negative one is used as
@@ -147,7 +129,7 @@ def _reorder(rows: DataFrame, demand) -> DataFrame:
     return out.filter(F.col("status").isNotNull())
 
 
-def reorder_report(products: DataFrame, codes: DataFrame, model: GBTRegressionModel) -> DataFrame:
+def reorder_report(products: DataFrame, codes: DataFrame, model: BoostedTrees) -> DataFrame:
     """Products to reorder, scored with fixed history values (sales ignored)."""
     rows = encode(products, codes).withColumns(
         {k: F.lit(v) for k, v in FIXED_HISTORY.items()})
@@ -156,7 +138,7 @@ def reorder_report(products: DataFrame, codes: DataFrame, model: GBTRegressionMo
 
 
 def reorder_report_with_history(products: DataFrame, serving: DataFrame,
-                                model: GBTRegressionModel) -> DataFrame:
+                                model: BoostedTrees) -> DataFrame:
     """Products to reorder, each scored on its own recent sales (never sold: 0)."""
     scored = predict(model, serving).select("product_id", "prediction")
     rows = products.join(scored, "product_id", "left")
