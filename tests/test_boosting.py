@@ -44,3 +44,14 @@ def test_a_row_takes_a_byte_per_feature_between_passes():
     block, = boosting._blocks([np.array([10.5, 500.5])] * 8, 0.5)(iter([rows[:300], rows[300:]]))
     assert len(block["bins"][0]) == 8000 and len(block["rest"][0]) == 8000
     assert np.bincount(np.frombuffer(block["bins"][0], "uint8")).tolist() == [88, 3920, 3992]
+
+
+def test_a_pass_adds_up_one_side_of_each_split():
+    ranges = np.stack([np.arange(100) % 10, np.arange(100) // 10, np.zeros(100)]).astype("uint8")
+    rest = np.arange(100.0)
+    for right, rows in (True, ranges[1] > 7), (False, ranges[1] <= 7):
+        n, total = next(boosting._range_sums(np.array([1]), np.array([7]), 1, 16, np.array([right]))(
+            iter([(ranges, rest)])))
+        for feature, line in enumerate(ranges):
+            assert n[feature, 0].tolist() == np.bincount(line[rows], minlength=16).tolist()
+            assert total[feature, 0].tolist() == np.bincount(line[rows], rest[rows], 16).tolist()

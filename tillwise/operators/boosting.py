@@ -25,6 +25,8 @@ QUANTILES = 1000
 # After this many trees the remainders are worked out anew from the targets. Each
 # tree's remainders follow from the last ones, and long chains are slow to send.
 CHAIN = 25
+# Rows are read hundreds of times, and unpacking them would take longer than adding them up.
+STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 # Cut of a node that is not split.
 _ALL = 255
 
@@ -109,20 +111,28 @@ def _blocks(edges: list[np.ndarray], mean: float):
     return run
 
 
-def _range_sums(features: np.ndarray, cuts: np.ndarray, level: int, bins: int):
-    """A task function: rows and their remainders, added up per feature, node of ``level`` and range."""
+def _range_sums(features: np.ndarray, cuts: np.ndarray, level: int, bins: int, right: np.ndarray):
+    """A task function: rows and their remainders, added up per feature, node and range.
+
+    Of the two nodes of ``level`` below each split, only one is added up: the right one
+    where ``right`` is true. The root is added up whole.
+    """
     def run(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        total = None
+        total, above = None, max(1, 2 ** level // 2)
+        counted = np.stack([~right, right], axis=1).ravel()
         for ranges, rest in blocks:
-            nodes = _nodes(ranges, features, cuts, level).astype("int64")
-            sums = np.zeros((2, len(ranges), 2 ** level, bins))
+            rows, nodes = slice(None), 0
+            if level:
+                nodes = _nodes(ranges, features, cuts, level)
+                rows = np.flatnonzero(counted[nodes])
+                nodes, rest = nodes[rows].astype("int64") // 2, rest[rows]
+            sums = np.zeros((2, len(ranges), above, bins))
             # two features are counted at once, in a table of their ranges
             for first in range(0, len(ranges), 2):
-                pair = ranges[first:first + 2]
-                place = nodes
-                for line in pair:
-                    place = place * bins + line
-                shape = (2 ** level, bins, bins)[:1 + len(pair)]
+                pair = ranges[first:first + 2].astype("uint16")
+                shape = (above, bins, bins)[:1 + len(pair)]
+                place = pair[0] * np.uint16(bins) + pair[1] if len(pair) == 2 else pair[0]
+                place = nodes * bins ** len(pair) + place[rows].astype("int64")
                 for kind, weights in enumerate((None, rest)):
                     table = np.bincount(place, weights, np.prod(shape)).reshape(*shape[:2], -1)
                     sums[kind, first] = table.sum(axis=2)
@@ -160,13 +170,13 @@ class GBTRegressor:
         n, tasks = len(edges), rows.sparkSession.sparkContext.defaultParallelism
         targets = rows.mapInPandas(_blocks(edges, mean), "bins binary, rest binary").rdd.map(
             lambda r: (np.frombuffer(r.bins, "uint8").reshape(n, -1), np.frombuffer(r.rest))).coalesce(
-            tasks).persist(StorageLevel.MEMORY_AND_DISK)
+            tasks).persist(STORAGE)
         grown, rest = [], targets
         try:
             for number in range(self.trees):
                 if number:
                     source, new = (rest, grown[-1:]) if number % CHAIN else (targets, list(grown))
-                    before, rest = rest, _without(source, new).persist(StorageLevel.MEMORY_AND_DISK)
+                    before, rest = rest, _without(source, new).persist(STORAGE)
                 grown.append(self._grow(rest))
                 if number > 1:
                     before.unpersist()
@@ -182,9 +192,17 @@ class GBTRegressor:
         """The tree that best explains the remainders, with range numbers as cuts."""
         features = np.zeros(2 ** self.depth - 1, dtype="int64")
         cuts = np.full(2 ** self.depth - 1, _ALL, dtype="int64")
-        values = np.zeros(1)
+        values, right_is_less = np.zeros(1), np.zeros(1, dtype=bool)
         for level in range(self.depth):
-            sums = rest.mapPartitions(_range_sums(features, cuts, level, self.max_bins)).reduce(operator.add)
+            found = rest.mapPartitions(_range_sums(
+                features, cuts, level, self.max_bins, right_is_less)).reduce(operator.add)
+            if level:
+                # the smaller side of each split was added up, the other is what it leaves
+                swap, other = right_is_less[:, None], sums - found
+                sides = np.where(swap, other, found), np.where(swap, found, other)
+                sums = np.stack(sides, axis=3).reshape(*found.shape[:2], 2 ** level, self.max_bins)
+            else:
+                sums = found
             # rows and remainders by node, feature and range
             n, total = sums.swapaxes(1, 2)
             left_n, left = n.cumsum(axis=2)[..., :-1], total.cumsum(axis=2)[..., :-1]
@@ -196,10 +214,12 @@ class GBTRegressor:
             gain = np.where(allowed, gain, 0).reshape(2 ** level, -1)
             best = gain.argmax(axis=1)
             values = values.repeat(2)
+            right_is_less = np.ones(2 ** level, dtype=bool)
             for node in np.flatnonzero(gain.max(axis=1) > 0):
                 feature, cut = divmod(int(best[node]), self.max_bins - 1)
                 features[2 ** level - 1 + node], cuts[2 ** level - 1 + node] = feature, cut
                 at = node, feature, cut
+                right_is_less[node] = right_n[at] < left_n[at]
                 values[2 * node:2 * node + 2] = left[at] / left_n[at], right[at] / right_n[at]
         return Tree(features, cuts, values * self.learning_rate)
 
