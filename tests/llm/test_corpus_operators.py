@@ -220,3 +220,25 @@ def test_word_hashes_agree_with_words():
     hashes = shingle_join.word_hashes(text).tolist()
     assert len(hashes) == len(words)
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+def test_words_are_encoded_together_as_they_are_alone(monkeypatch):
+    encoder = packing.TextEncoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8"))
+    # made-up words with marks, digits, other scripts, a rare blank and one of the added tokens
+    words = prose(3, 200).split() + ["it's", "'s", "x--1,5é", "слово", "日本語", "--", "12a"] * 20
+    odd = ["a\xa0b", "　", f"x{encoder.added[0]}y" if encoder.added else "y"]
+    calls, even = [], encoder.even
+    monkeypatch.setattr(encoder, "even", lambda text: (calls.append(text), even(text))[1])
+    got = encoder.encode_words(words)
+    assert len(calls) == 1
+    got += encoder.encode_words(odd + words[:5]) + encoder.encode_words([])
+    alone = [np.frombuffer(encoder.encode(" " + w), "<u4").tolist() for w in words + odd + words[:5]]
+    assert [ids.tolist() for ids in got] == alone
+
+
+def test_training_leaves_embeddings_of_other_ids():
+    model = attention_lm.AttentionModel(np.arange(200.0))
+    before = model.p["embed"].copy()
+    model.train(np.append(np.arange(50).repeat(3), 199))
+    moved = (model.p["embed"] != before).any(axis=1)
+    assert moved[:50].all() and moved[199] and not moved[50:199].any()

@@ -75,18 +75,27 @@ class AttentionModel:
         return logits, (x, q, k, v, a, h)
 
     def train(self, flow: np.ndarray, rate: float = 0.01, batch: int = 64, seed: int = 5) -> None:
-        """Adam over all windows of the given texts, once each in random order."""
+        """Adam over all windows of the given texts, once each in random order.
+
+        Embeddings of ids that are not in the texts stay as they are, so they are left out.
+        """
+        whole, used = self.p["embed"], np.unique(np.append(flow, len(self.group) - 1))
+        row = np.zeros(len(whole), dtype=np.int64)
+        row[used] = np.arange(len(used))
+        self.p["embed"] = whole[used]
         windows = np.random.default_rng(seed).permutation(self.windows(flow))
         steps = -(-len(windows) // batch)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
         for step in range(1, steps + 1):
             ids, target, inside = self.cut(flow, windows[(step - 1) * batch:step * batch])
-            for k, g in self._gradients(ids, self.group[target], inside).items():
+            for k, g in self._gradients(row[ids], self.group[target], inside).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
                 self.p[k] -= (rate * (1 - step / (steps + 1)) * first[k] / (1 - 0.9 ** step)
                               / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8))
+        whole[used] = self.p["embed"]
+        self.p["embed"] = whole
 
     def _gradients(self, ids: np.ndarray, target: np.ndarray,
                    inside: np.ndarray) -> dict[str, np.ndarray]:
@@ -160,8 +169,7 @@ def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, list[bytes], np.nd
 
 
 def _subwords(encoder: TextEncoder, words: list[bytes]) -> list[np.ndarray]:
-    return [np.frombuffer(encoder.encode(" " + w.decode("utf-8", "replace")), dtype="<u4")
-            for w in words]
+    return encoder.encode_words([w.decode("utf-8", "replace") for w in words])
 
 
 def _join(parts: list[np.ndarray], which: np.ndarray) -> np.ndarray:

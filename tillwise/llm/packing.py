@@ -29,6 +29,8 @@ SIZE = 2048
 END_ID = 1
 # Rows that one ranking group holds on average.
 RANK_GROUP = 50_000
+# Words encoded as one text.
+WORDS_AT_ONCE = 500
 # The split pattern of byte-level BPE vocabularies of this family.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Where none of these occurs, white space comes one character at a time; the pattern
@@ -63,6 +65,8 @@ class TextEncoder:
             tiktoken.Encoding("vocabulary", pat_str=_SPLIT + space, mergeable_ranks=ranks,
                               special_tokens={}).encode_ordinary
             for space in (r"|\s+", r"|\s+(?!\S)|\s+"))
+        self.after_space = np.zeros(max(ranks.values(), default=0) + 1, dtype=bool)
+        self.after_space[[i for token, i in ranks.items() if token[:1] == b" "]] = True
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -79,6 +83,24 @@ class TextEncoder:
             ids = self.even(text)
         return np.array(ids, dtype="<u4").tobytes()
 
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word with a space before it. Words hold no blanks.
+
+        No token reaches over a space into the next word, so many words are encoded
+        as one text and parted where a token begins with a space.
+        """
+        found = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            text = " " + " ".join(some)
+            if any(s in text for s in [*self.added, *_UNEVEN_SPACE]):
+                found += [np.frombuffer(self.encode(" " + w), dtype="<u4") for w in some]
+            else:
+                ids = np.array(self.even(text), dtype="<u4")
+                starts = [*np.flatnonzero(self.after_space[ids]).tolist(), len(ids)]
+                found += [ids[a:b] for a, b in zip(starts, starts[1:])]
+        return found
+
 
 _ENCODERS: dict[int, TextEncoder] = {}
 
