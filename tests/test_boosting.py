@@ -55,3 +55,7 @@ def test_a_pass_adds_up_one_side_of_each_split():
         for feature, line in enumerate(ranges):
             assert n[feature, 0].tolist() == np.bincount(line[rows], minlength=16).tolist()
             assert total[feature, 0].tolist() == np.bincount(line[rows], rest[rows], 16).tolist()
+
+
+def test_tasks_of_a_pass_do_not_grow_with_the_rows():
+    assert [boosting._tasks(n, 12) for n in (0, 1000, 30_000_000, 120_000_000)] == [12, 12, 12, 48]

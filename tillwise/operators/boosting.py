@@ -8,6 +8,7 @@ splits are chosen from these sums, whose size does not depend on the rows.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Rows that a task works through at once; their ranges fit a processor's cache.
 BLOCK_ROWS = 65_536
+# Rows that a task reads at most.
+TASK_ROWS = 2_500_000
 # Values per feature, evenly spread over its rows, from which ranges are laid out.
 QUANTILES = 1000
 # After this many trees the remainders are worked out anew from the targets. Each
@@ -81,6 +84,11 @@ class BoostedTrees:
         return F.pandas_udf(predicted, "double")(*features)
 
 
+def _tasks(rows: int, cores: int) -> int:
+    """Tasks of a pass: the same number for every core, none with many more than ``TASK_ROWS``."""
+    return cores * max(1, math.ceil(rows / (cores * TASK_ROWS)))
+
+
 def _edges(quantiles: Sequence[float], bins: int) -> np.ndarray:
     """Cuts between at most ``bins`` ranges: midway between values, with about as many rows each."""
     values, first = np.unique(np.asarray(quantiles, dtype="float64"), return_index=True)
@@ -162,12 +170,12 @@ class GBTRegressor:
 
     def fit(self, rows: DataFrame) -> BoostedTrees:
         rows = rows.select(*[F.col(c).cast("double") for c in [*self.features, self.label]])
-        mean = rows.agg(F.avg(self.label)).first()[0]
+        mean, count = rows.agg(F.avg(self.label), F.count("*")).first()
         if mean is None:
             raise ValueError("there are no rows to learn from")
         edges = [_edges(q, self.max_bins) for q in rows.approxQuantile(
             self.features, [i / QUANTILES for i in range(QUANTILES + 1)], 0.5 / QUANTILES)]
-        n, tasks = len(edges), rows.sparkSession.sparkContext.defaultParallelism
+        n, tasks = len(edges), _tasks(count, rows.sparkSession.sparkContext.defaultParallelism)
         targets = rows.mapInPandas(_blocks(edges, mean), "bins binary, rest binary").rdd.map(
             lambda r: (np.frombuffer(r.bins, "uint8").reshape(n, -1), np.frombuffer(r.rest))).coalesce(
             tasks).persist(STORAGE)
